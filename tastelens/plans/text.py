@@ -21,11 +21,15 @@ def word_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
                          "lexicon_overrides")}
 
 
+def clean_reviews(reviews: DataFrame, words: dict[str, DataFrame]) -> DataFrame:
+    """Any review table with ``review``, ``tokens`` and ``review_clean`` added (lazy)."""
+    return text.with_clean_text(reviews, words["stop_words"], words["word_tags"],
+                                words["lemmas"])
+
+
 def cleaned_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """The review table with ``review``, ``tokens`` and ``review_clean`` (lazy)."""
-    w = word_tables(spark, base_dir)
-    return text.with_clean_text(review_table(spark, base_dir), w["stop_words"],
-                                w["word_tags"], w["lemmas"])
+    return clean_reviews(review_table(spark, base_dir), word_tables(spark, base_dir))
 
 
 def review_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,10 +48,15 @@ def review_length_features(spark: SparkSession, base_dir: str) -> DataFrame:
         "review_id", "nb_chars", "nb_words", "word_count")
 
 
+def score_reviews(reviews: DataFrame, words: dict[str, DataFrame]) -> DataFrame:
+    """Any review table, cleaned, with lengths and lexicon sentiment (lazy)."""
+    cleaned = text.length_features(clean_reviews(reviews, words))
+    return text.with_sentiment(cleaned, words["sentiment_lexicon"])
+
+
 def sentiment_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned reviews with lengths and lexicon sentiment (lazy)."""
-    lexicon = read_table(spark, base_dir, "sentiment_lexicon")
-    return text.with_sentiment(text.length_features(cleaned_reviews(spark, base_dir)), lexicon)
+    return score_reviews(review_table(spark, base_dir), word_tables(spark, base_dir))
 
 
 def review_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,7 +109,13 @@ def sentiment_density(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def featurize(spark: SparkSession, base_dir: str, min_df: int = MIN_DF):
     """The whole text stage, lazily: (features table, vocabulary, embedding model)."""
-    frame = sentiment_frame(spark, base_dir)
+    return featurize_reviews(review_table(spark, base_dir), word_tables(spark, base_dir),
+                             min_df)
+
+
+def featurize_reviews(reviews: DataFrame, words: dict[str, DataFrame], min_df: int = MIN_DF):
+    """Text stage of any review table: (features table, vocabulary, embedding model)."""
+    frame = score_reviews(reviews, words)
     cleaned = frame.select("review_id", "review_clean")
     vocab = text.term_vocabulary(cleaned, min_df)
     weights = text.tfidf_weights(cleaned, vocab)
@@ -118,13 +133,21 @@ FEATURE_COLUMNS = ["review_id", "review", "review_clean", "nb_chars", "nb_words"
                    "neu", "pos", "compound", "embedding", "terms"]
 
 
-def review_featurize(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build and save the features table, its vocabulary and the fitted text model."""
-    features, vocab, model = featurize(spark, base_dir)
+def save_features(spark: SparkSession, reviews: DataFrame,
+                  words: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Featurize, save features, vocabulary and text model; return the stored tables."""
+    features, vocab, model = featurize_reviews(reviews, words)
     out = new_output_path(spark, "features")
     write_parquet(features.select(*FEATURE_COLUMNS), out + "/features")
     write_parquet(vocab.select("term", "df", "idf"), out + "/vocabulary")
     model.save(out + "/embedding_model")
     spark.createDataFrame([(json.dumps({"min_df": MIN_DF}),)], "value string") \
         .coalesce(1).write.mode("errorifexists").text(out + "/params")
-    return spark.read.parquet(out + "/features")
+    return spark.read.parquet(out + "/features"), spark.read.parquet(out + "/vocabulary")
+
+
+def review_featurize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build and save the features table, its vocabulary and the fitted text model."""
+    features, _ = save_features(spark, review_table(spark, base_dir),
+                                word_tables(spark, base_dir))
+    return features
