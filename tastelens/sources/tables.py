@@ -126,29 +126,32 @@ def write_parquet(df: DataFrame, path: str, compression: str = "snappy",
     return path
 
 
-# CSV options that make text survive a round trip: quote every field that needs
-# it, escape quotes by doubling, allow newlines inside fields, keep edge spaces
-# and tell NULL apart from the empty string.
-CSV_OPTIONS = {
+# CSV options that make text survive a round trip: quote fields that need it,
+# escape quotes by doubling, allow newlines inside fields and keep edge spaces.
+# NULL is written as an unquoted empty field and the empty string as "".
+_CSV_COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
 }
+CSV_WRITE_OPTIONS = {**_CSV_COMMON, "nullValue": "", "emptyValue": '""'}
+# On read, an unquoted empty field becomes a marker that no text contains (it holds
+# a NUL character), which is then read as NULL; a quoted "" stays the empty string.
+_NULL_MARKER = "\u0000<null>"
+CSV_READ_OPTIONS = {**_CSV_COMMON, "nullValue": _NULL_MARKER, "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Export a table as CSV with a header row; the path must be new."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export back with declared column types."""
-    return (spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
+    return (spark.read.options(**CSV_READ_OPTIONS).option("mode", "FAILFAST")
             .schema(schema).csv(path))
