@@ -8,22 +8,21 @@ narrow map over every review.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 import itertools
 import random
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import labels, models, sampling
 from ..operators.text import term_vocabulary
 from ..session import new_output_path
-from ..sources.tables import write_csv, write_parquet
+from ..sources.tables import read_table, write_csv, write_parquet
 from . import impact as impact_plan
 from .ingest import ingest_reviews
 from .reviews import review_table
-from .text import clean_reviews, save_features, tfidf_vectors, word_tables
-from ..sources.tables import read_table
+from .text import clean_reviews, save_features, word_tables
 
 TASTE_LABEL = "taste_diff_dummy"
 BAD_LABEL = "bad_review_dummy"
@@ -50,7 +49,11 @@ class ModelData:
 
 def model_data(spark: SparkSession, reviews: DataFrame,
                words: dict[str, DataFrame]) -> ModelData:
-    labelled = labels.label_reviews(reviews)
+    """Label and featurize once; both are saved, and later steps read the stored tables
+    instead of recomputing their lineage."""
+    out = new_output_path(spark, "labelled")
+    write_parquet(labels.label_reviews(reviews), out)
+    labelled = spark.read.parquet(out)
     features, vocab = save_features(spark, reviews, words)
     return ModelData(spark, reviews, labelled, features, vocab, models.feature_space(vocab))
 
@@ -61,8 +64,9 @@ def _data(spark: SparkSession, base_dir: str) -> ModelData:
 
 def taste_sample(labelled: DataFrame, label: str = TASTE_LABEL,
                  n: int = sampling.SAMPLE_PER_LABEL, extra=None) -> DataFrame:
+    """The balanced sample, cached: it is bounded by ``2·n`` rows and read many times."""
     cohort = sampling.training_cohort(labelled, extra)
-    return sampling.balanced_sample(cohort, label, n)
+    return sampling.balanced_sample(cohort, label, n).cache()
 
 
 # --- sampling queries ---------------------------------------------------------
@@ -90,8 +94,8 @@ def feature_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 def univariate_feature_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     data = _data(spark, base_dir)
     sample = taste_sample(data.labelled)
-    rows = sample.join(data.features, "review_id")
-    weights = tfidf_vectors(spark, base_dir).join(sample.select("review_id"), "review_id")
+    rows = sample.join(data.features, "review_id").cache()
+    weights = rows.select("review_id", F.explode("terms").alias("term", "tfidf"))
     scores = models.univariate_f_scores(rows, weights, data.space)
     return models.rank_features(scores).select("feature", "f_score", "rank")
 
@@ -124,7 +128,6 @@ def forest_feature_importance(spark: SparkSession, base_dir: str, k: int = 10) -
     model, _, _ = _fit_taste_forest(data)
     imp = models.importances(model, data.space, spark)
     top = imp.orderBy(F.col("importance").desc(), F.col("feature_index")).limit(k)
-    from pyspark.sql import Window
     order = Window.orderBy(F.col("importance").desc(), F.col("feature_index"))
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "feature",
                       "importance")

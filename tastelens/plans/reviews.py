@@ -98,3 +98,54 @@ def scored_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 def stored_review_table(spark: SparkSession, path: str) -> DataFrame:
     """A review table saved by :func:`review_table_build`."""
     return read_parquet(spark, path).select(*ops.REVIEW_TABLE_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names), used by
+# the tests to check the jobs above row for row.
+
+RANK_RATIO_SQL_EXPR = """
+CASE WHEN regexp_full_match(replace(replace(split_part(rank_text, ' ', 1), '#', ''), ',', ''),
+                            '[+-]?[0-9]+')
+      AND regexp_full_match(replace(split_part(rank_text, ' ', 3), ',', ''), '[+-]?[0-9]+')
+      AND CAST(replace(split_part(rank_text, ' ', 3), ',', '') AS BIGINT) <> 0
+     THEN CAST(replace(replace(split_part(rank_text, ' ', 1), '#', ''), ',', '') AS DOUBLE)
+          / CAST(replace(split_part(rank_text, ' ', 3), ',', '') AS DOUBLE) END"""
+
+STAY_REST_SQL_EXPR = """
+regexp_replace(regexp_replace(review_date, '^Date of stay:', ''), '^\\s+|\\s+$', '', 'g')"""
+
+STAY_MONTH_SQL_EXPR = f"""
+CASE WHEN regexp_full_match({STAY_REST_SQL_EXPR}, '[A-Za-z]+ [0-9]{{4}}')
+     THEN CAST(try_strptime({STAY_REST_SQL_EXPR}, '%B %Y') AS DATE) END"""
+
+RATING_VALIDATION_SQL = """
+SELECT review_id, hotel_name, review_rating, average_rating
+FROM hotel_reviews WHERE review_rating < 5.1 AND average_rating < 5.1"""
+
+RANK_RATIO_PARSE_SQL = f"""
+SELECT rank_text, {RANK_RATIO_SQL_EXPR} AS rank_ratio
+FROM (SELECT DISTINCT rank_text FROM hotel_reviews WHERE rank_text IS NOT NULL)"""
+
+STAY_MONTH_PARSE_SQL = f"""
+SELECT review_date, stay_month, CASE WHEN stay_month IS NOT NULL THEN monthname(stay_month) END
+       AS month_name
+FROM (SELECT review_date, {STAY_MONTH_SQL_EXPR} AS stay_month
+      FROM (SELECT DISTINCT review_date FROM hotel_reviews WHERE review_date IS NOT NULL))"""
+
+REVIEW_TEXT_DEDUP_SQL = """
+SELECT review_id, hotel_id, hotel_name, review_text, review_rating
+FROM (SELECT DISTINCT * FROM hotel_reviews)
+QUALIFY row_number() OVER (PARTITION BY review_text ORDER BY hotel_id, review_id DESC) = 1"""
+
+REVIEW_TABLE_SQL = f"""
+SELECT review_id, hotel_id, hotel_name, review_title, review_text, review_rating,
+       {STAY_MONTH_SQL_EXPR} AS stay_month, num_reviews, average_rating, excellent,
+       very_good, average, poor, terrible, {RANK_RATIO_SQL_EXPR} AS rank_ratio, fetched_at
+FROM (SELECT DISTINCT * FROM hotel_reviews
+      WHERE review_rating < 5.1 AND average_rating < 5.1)
+QUALIFY row_number() OVER (PARTITION BY review_text ORDER BY hotel_id, review_id DESC) = 1"""
+
+
+def with_review_table(sql: str) -> str:
+    """Prefix reference SQL with the review table as a common table expression."""
+    return f"WITH review_table AS ({REVIEW_TABLE_SQL})\n{sql}"

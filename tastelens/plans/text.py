@@ -151,3 +151,11 @@ def review_featurize(spark: SparkSession, base_dir: str) -> DataFrame:
     features, _ = save_features(spark, review_table(spark, base_dir),
                                 word_tables(spark, base_dir))
     return features
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+
+LEXICON_OVERRIDE_MERGE_SQL = """
+SELECT coalesce(l.word, o.entry) AS word, coalesce(o.valence, l.valence) AS valence,
+       coalesce(l.kind, 'valence') AS kind, o.entry IS NOT NULL AS overridden
+FROM sentiment_lexicon l FULL OUTER JOIN lexicon_overrides o ON l.word = o.entry"""
