@@ -147,5 +147,11 @@ QUALIFY row_number() OVER (PARTITION BY review_text ORDER BY hotel_id, review_id
 
 
 def with_review_table(sql: str) -> str:
-    """Prefix reference SQL with the review table as a common table expression."""
-    return f"WITH review_table AS ({REVIEW_TABLE_SQL})\n{sql}"
+    """Prefix reference SQL with the review table as a common table expression.
+
+    A query that opens its own ``WITH`` list is merged into one list.
+    """
+    body = sql.lstrip()
+    if body[:4].upper() == "WITH" and body[4:5].isspace():
+        return f"WITH review_table AS ({REVIEW_TABLE_SQL}),\n{body[5:]}"
+    return f"WITH review_table AS ({REVIEW_TABLE_SQL})\n{body}"
