@@ -19,7 +19,8 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
+from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, Normalizer,
+                                VectorAssembler, VectorSlicer)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
@@ -145,6 +146,38 @@ def fit_forest_regressor(train: DataFrame, trees: int = 250, seed: int = SEED,
     return rf.fit(train)
 
 
+def forest_regressor_mse_by_size(train: DataFrame, test: DataFrame, sizes: list[int],
+                                 block: int = 50, seed: int = SEED, max_depth: int = 8,
+                                 subset: str = "all") -> dict[int, float]:
+    """Test mean squared error of a forest regressor of each size in ``sizes``.
+
+    A forest predicts the mean of its trees, and its trees are independent bootstrap
+    fits. So a forest of ``j·block`` trees is ``j`` forests of ``block`` trees, each
+    with its own seed, whose predictions are averaged: every size comes from the
+    trees of the largest one, instead of fitting each size from scratch.
+    """
+    if any(s <= 0 or s % block for s in sizes):
+        raise ValueError(f"sizes must be positive multiples of {block}: {sizes}")
+    scored = test.select(F.col("label").cast("double").alias("label"), "features")
+    for b in range(max(sizes) // block):
+        model = fit_forest_regressor(train, trees=block, seed=seed + b, max_depth=max_depth,
+                                     subset=subset)
+        scored = model.transform(scored).withColumnRenamed("prediction", f"_p{b}")
+    aggs = []
+    for size in sizes:
+        j = size // block
+        mean_pred = sum((F.col(f"_p{b}") for b in range(j)), F.lit(0.0)) / j
+        aggs.append(F.avg((mean_pred - F.col("label")) ** 2).alias(f"mse_{size}"))
+    row = scored.agg(*aggs).first()
+    return {size: float(row[f"mse_{size}"]) for size in sizes}
+
+
+def keep_features(df: DataFrame, indices: list[int]) -> DataFrame:
+    """Replace the ``features`` vector by its entries at ``indices`` (in index order)."""
+    slicer = VectorSlicer(inputCol="features", outputCol="_kept", indices=sorted(indices))
+    return slicer.transform(df).drop("features").withColumnRenamed("_kept", "features")
+
+
 def class_one_probability(scored: DataFrame) -> DataFrame:
     """``y_probability`` (class 1) and ``y_predicted`` = 1 exactly when it exceeds 0.5."""
     prob = vector_to_array(F.col("probability"))[1]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -233,6 +234,61 @@ def forest_random_search(spark: SparkSession, base_dir: str, folds: int = 5) ->
               "impurity string, feature_subset string, mean_accuracy double, rank int")
 
 
+FEATURE_COUNTS = [100, 1000, 2500, 3000, None]  # None keeps every feature
+TREE_COUNTS = [50, 100, 150, 200, 250, 300]
+
+
+def feature_count_search(spark: SparkSession, base_dir: str, folds: int = 5,
+                         parallelism: int = 4) -> DataFrame:
+    """Cross-validated MSE of the taste forest regressor for each (top-k, trees) pair.
+
+    Folds split the balanced sample. In each fold the features are ranked by their F
+    statistic on that fold's training part only, the k best are kept, and forests of
+    every size are scored on the held-out part; ``neg_mse`` is minus the mean over
+    folds. A k at or above the feature count keeps every feature, so such settings
+    share their fits. Fits of different folds run as concurrent Spark jobs.
+    """
+    data = _data(spark, base_dir)
+    sample = sampling.stratified_folds(taste_sample(data.labelled), folds)
+    rows = data.vectors(sample.select("review_id", "label", "fold")).cache()
+    n_features = len(data.space.names)
+
+    def effective(k):
+        return n_features if k is None else min(k, n_features)
+
+    def run_fold(f: int) -> dict[int, dict[int, float]]:
+        train = rows.where(F.col("fold") != f)
+        test = rows.where(F.col("fold") == f)
+        weights = train.select("review_id", F.explode("terms").alias("term", "tfidf"))
+        ranked = models.rank_features(models.univariate_f_scores(train, weights, data.space))
+        order = [r["feature_index"] for r in
+                 ranked.orderBy("rank").select("feature_index").collect()]
+        out = {}
+        for k in sorted({effective(k) for k in FEATURE_COUNTS}):
+            tr, te = train.select("label", "features"), test.select("label", "features")
+            if k < n_features:
+                tr, te = models.keep_features(tr, order[:k]), models.keep_features(te, order[:k])
+            tr = tr.withColumn("label", F.col("label").cast("double")).cache()
+            out[k] = models.forest_regressor_mse_by_size(tr, te, TREE_COUNTS,
+                                                         seed=sampling.SEED)
+            tr.unpersist()
+        return out
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        per_fold = list(pool.map(run_fold, range(folds)))
+    rows.unpersist()
+    results = []
+    for k in FEATURE_COUNTS:
+        for trees in TREE_COUNTS:
+            mse = [fold[effective(k)][trees] for fold in per_fold]
+            results.append(("all" if k is None else str(k), trees, -sum(mse) / len(mse)))
+    ranked = sorted(range(len(results)), key=lambda i: (-results[i][2], i))
+    rank_of = {i: r + 1 for r, i in enumerate(ranked)}
+    return spark.createDataFrame(
+        [(k, t, m, rank_of[i]) for i, (k, t, m) in enumerate(results)],
+        "k string, trees int, neg_mse double, rank int")
+
+
 # --- scoring and end-to-end -----------------------------------------------------------
 
 SCORED_COLUMNS = ["review_id", "y_predicted", "y_probability", "hotel_name", "average_rating",
