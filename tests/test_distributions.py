@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastelens.functions.skewnorm import normal_cdf, skewnorm_cdf
+from tastelens.operators import profile
 from tastelens.operators.hotels import band_limits, pooled_moments, rating_moments
 
 
@@ -110,3 +111,25 @@ def test_pooled_moments_sum_floored_counts(hand_profile):
     assert row["total"] == totals.sum()
     assert row["mu"] == pytest.approx(mu) and row["sd"] == pytest.approx(sd)
     assert row["skew"] == pytest.approx(skew)
+
+
+def test_kde_matches_direct_sum_with_nulls_and_repeats(spark):
+    rows = ([(0, v) for v in (0.1, 0.1, 0.5, -0.3, None, 0.9, 0.5)]
+            + [(1, v) for v in (0.2, None, None)]       # one value: left out
+            + [(2, 0.4), (2, 0.4)])                    # no spread: left out
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = profile.kde(df, "v", "g", points=7).collect()
+    assert {r["g"] for r in got} == {0}
+    vals = [v for g, v in rows if g == 0 and v is not None]
+    n = len(vals)
+    mean = sum(vals) / n
+    s = math.sqrt(sum((v - mean) ** 2 for v in vals) / (n - 1))
+    h = s * n ** -0.2
+    lo, hi = min(vals) - 3 * h, max(vals) + 3 * h
+    for r in got:
+        x = lo + r["point"] * (hi - lo) / 6
+        want = sum(math.exp(-((x - v) / h) ** 2 / 2) / math.sqrt(2 * math.pi)
+                   for v in vals) / (n * h)
+        assert r["x"] == pytest.approx(x, rel=1e-12, abs=1e-12)
+        assert r["density"] == pytest.approx(want, rel=1e-9)
+    assert sorted(r["point"] for r in got) == list(range(7))
