@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.moments import STAR_COLUMNS, histogram_moments
+from ..sources.tables import stage
 from .labels import BAD_REVIEW_THRESHOLD
 from .ordering import global_rank
 from .profile import linear_trend, monthly_counts
@@ -139,8 +140,9 @@ def impact_summary(impact: DataFrame) -> DataFrame:
 
 def most_probable_taste(scored: DataFrame) -> DataFrame:
     """All taste reviews ranked by probability, highest first, ties by review id."""
-    taste = taste_reviews(scored).select("review_id", "hotel_name", "review_rating",
-                                         "y_probability")
+    # Stored once: the rank reads it for bucket bounds, offsets and the final pass.
+    taste = stage(taste_reviews(scored).select("review_id", "hotel_name", "review_rating",
+                                               "y_probability"), "taste_reviews")
     ranked = global_rank(taste, "y_probability", [F.col("review_id").asc()])
     return ranked.select("rank", "review_id", "hotel_name", "review_rating", "y_probability")
 

@@ -126,6 +126,20 @@ def write_parquet(df: DataFrame, path: str, compression: str = "snappy",
     return path
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared output root and read it back.
+
+    Later steps that read the result several times (totals, quantile bounds, running
+    sums) then scan the stored table instead of recomputing its whole lineage, and a
+    lost executor costs only a re-read.
+    """
+    from ..session import new_output_path
+
+    path = new_output_path(df.sparkSession, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 # CSV options that make text survive a round trip: quote fields that need it,
 # escape quotes by doubling, allow newlines inside fields and keep edge spaces.
 # NULL is written as an unquoted empty field and the empty string as "".
