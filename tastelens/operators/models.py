@@ -13,6 +13,7 @@ are turned into probabilities by logistic (Platt) calibration.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -196,6 +197,7 @@ def importances(model, space: FeatureSpace, spark) -> DataFrame:
 # --- kernel SVM ----------------------------------------------------------------
 
 LANDMARKS = 256
+ROWS_PER_FIT_PARTITION = 2000
 DENSE_DTYPE = "float64"
 
 
@@ -268,9 +270,12 @@ class KernelSVM:
 def fit_kernel_svm(train: DataFrame, c: float = 5000.0, gamma: float = 1e-4,
                    m: int = LANDMARKS, seed: int = SEED, max_iter: int = 200) -> KernelSVM:
     """RBF-kernel SVM approximated on Nyström features, with Platt calibration."""
+    n = train.count()
+    # The training rows are a capped sample, and every solver iteration is one Spark
+    # job over them: a few partitions keep the per-iteration task overhead low.
+    train = train.coalesce(max(1, math.ceil(n / ROWS_PER_FIT_PARTITION)))
     nys = fit_nystrom(train, gamma, m, seed)
     mapped = nys.transform(train).cache()
-    n = mapped.count()
     svc = LinearSVC(featuresCol="kernel_features", labelCol="label",
                     regParam=1.0 / (c * max(n, 1)), standardization=False, maxIter=max_iter,
                     fitIntercept=True).fit(mapped)

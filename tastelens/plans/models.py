@@ -21,7 +21,7 @@ from ..operators.text import term_vocabulary
 from ..session import new_output_path
 from ..sources.tables import read_table, write_csv, write_parquet
 from . import impact as impact_plan
-from .ingest import ingest_reviews
+from .ingest import ingest_reviews, parsed_pages
 from .reviews import review_table
 from .text import clean_reviews, save_features, word_tables
 
@@ -350,7 +350,7 @@ def hotel_rating_impact_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fetched pages → review table → features and labels → taste SVM → rating impact."""
     pages = read_table(spark, base_dir, "hotel_pages")
     out = new_output_path(spark, "impact_run")
-    write_parquet(ingest_reviews(pages), out + "/reviews")
+    write_parquet(ingest_reviews(parsed_pages(pages)), out + "/reviews")
     reviews = spark.read.parquet(out + "/reviews")
     data = model_data(spark, reviews, word_tables(spark, base_dir))
     scored, svm = detect_taste(data)

@@ -69,7 +69,7 @@ def test_missing_star_count_rejects_page(pages):
     out = {r["page_id"]: r for r in P.star_counts(P.fetched_ok(pages)).collect()}
     assert out[1]["accepted"] and out[1]["excellent"] == 10 and out[1]["terrible"] == 1
     assert not out[2]["accepted"] and out[2]["excellent"] is None
-    rejects = [r["page_id"] for r in ingest.page_rejects(pages).collect()]
+    rejects = [r["page_id"] for r in ingest.page_rejects(ingest.parse_pages(pages)).collect()]
     assert rejects == [2]
 
 
@@ -86,7 +86,7 @@ def test_review_fields(pages):
 
 
 def test_ingest_keeps_latest_fetch_of_repeated_text(pages):
-    out = {r["review_text"]: r for r in ingest.ingest_reviews(pages).collect()}
+    out = {r["review_text"]: r for r in ingest.ingest_reviews(ingest.parse_pages(pages)).collect()}
     kept = out["Goodroom & view"]
     assert kept["page_id"] == 4 and kept["review_id"] == 4 * 16 + 0
     assert kept["stay_month"] == dt.date(2023, 5, 1) and kept["excellent"] == 10
