@@ -316,9 +316,10 @@ def taste_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     scored, svm = detect_taste(data)
     out = new_output_path(spark, "taste_detection")
     svm.save(out + "/model", spark)
-    write_csv(scored, out + "/scored_csv")
     write_parquet(scored, out + "/scored")
-    return spark.read.parquet(out + "/scored").select(*SCORED_COLUMNS)
+    stored = spark.read.parquet(out + "/scored").select(*SCORED_COLUMNS)
+    write_csv(stored, out + "/scored_csv")
+    return stored
 
 
 def bad_review_classifier(spark: SparkSession, base_dir: str) -> DataFrame:

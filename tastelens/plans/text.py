@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import embed, profile, text
 from ..session import new_output_path
-from ..sources.tables import read_table, write_parquet
+from ..sources.tables import read_table, stage, write_parquet
 from .reviews import review_table
 
 MIN_DF = 10
@@ -114,8 +114,12 @@ def featurize(spark: SparkSession, base_dir: str, min_df: int = MIN_DF):
 
 
 def featurize_reviews(reviews: DataFrame, words: dict[str, DataFrame], min_df: int = MIN_DF):
-    """Text stage of any review table: (features table, vocabulary, embedding model)."""
-    frame = score_reviews(reviews, words)
+    """Text stage of any review table: (features table, vocabulary, embedding model).
+
+    The cleaned and scored text is stored once: the vocabulary, the TF-IDF weights,
+    the embedding passes and the features table all read it.
+    """
+    frame = stage(score_reviews(reviews, words).select(*FEATURE_COLUMNS[:-2]), "text_frame")
     cleaned = frame.select("review_id", "review_clean")
     vocab = text.term_vocabulary(cleaned, min_df)
     weights = text.tfidf_weights(cleaned, vocab)
