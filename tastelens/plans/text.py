@@ -68,6 +68,25 @@ def lexicon_override_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return text.merge_lexicon(w["sentiment_lexicon"], w["lexicon_overrides"])
 
 
+def review_sentiment_with_overrides(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sentiment of each cleaned review under the override-merged lexicon, with the
+    plain lexicon's compound score beside it.
+
+    Overrides re-weight domain words (for example "small" or "overprice"); comparing
+    both compounds shows which reviews the overrides move. An override of several
+    words can never match, because the text is scored token by token.
+    """
+    words = word_tables(spark, base_dir)
+    cleaned = text.length_features(clean_reviews(review_table(spark, base_dir), words))
+    merged = text.merge_lexicon(words["sentiment_lexicon"], words["lexicon_overrides"])
+    plain = text.with_sentiment(cleaned.select("review_id", "review_clean"),
+                                words["sentiment_lexicon"])
+    return (text.with_sentiment(plain.select("review_id", "review_clean",
+                                             F.col("compound").alias("compound_plain")),
+                                merged.select("word", "valence", "kind"))
+            .select("review_id", "neg", "neu", "pos", "compound", "compound_plain"))
+
+
 def term_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 200 most frequent cleaned words of the whole corpus."""
     return text.term_frequencies(cleaned_reviews(spark, base_dir), k=200)

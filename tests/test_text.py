@@ -151,3 +151,32 @@ def test_lexicon_merge_upserts_overrides(spark):
     assert merged["small"]["overridden"] and merged["small"]["valence"] == -3.0
     assert merged["bed bug"]["kind"] == "valence" and merged["bed bug"]["valence"] == -6.6
     assert not merged["great"]["overridden"] and merged["very"]["kind"] == "booster"
+
+
+def test_override_valence_replaces_lexicon_valence(spark):
+    lexicon = spark.createDataFrame([("small", 1.0, "valence"), ("good", 1.9, "valence")],
+                                    "word string, valence double, kind string")
+    overrides = spark.createDataFrame([("small", -3.0), ("bed bug", -6.6)],
+                                      "entry string, valence double")
+    merged = text.merge_lexicon(lexicon, overrides).select("word", "valence", "kind")
+    df = spark.createDataFrame([(1, "small"), (2, "good"), (3, "bed bug")],
+                               "review_id long, review_clean string")
+    got = {r["review_id"]: r["compound"] for r in text.with_sentiment(df, merged).collect()}
+    assert got[1] == pytest.approx(round(-3.0 / math.sqrt(9.0 + 15.0), 4))
+    assert got[2] == pytest.approx(round(1.9 / math.sqrt(1.9 ** 2 + 15.0), 4))
+    # A two-word override never matches single tokens.
+    assert got[3] == 0.0
+
+
+def test_sentiment_with_overrides_moves_only_reviews_holding_an_override(spark, data_root):
+    from tastelens.plans import text as text_plan
+    folder = str(data_root / "sf0.001")
+    out = text_plan.review_sentiment_with_overrides(spark, folder)
+    cleaned = text_plan.cleaned_reviews(spark, folder).select("review_id", "review_clean")
+    entries = {r["entry"] for r in spark.read.parquet(
+        f"{folder}/lexicon_overrides.parquet").collect()}
+    rows = out.join(cleaned, "review_id").collect()
+    assert len(rows) == cleaned.count()
+    for r in rows:
+        if not entries & set((r["review_clean"] or "").split(" ")):
+            assert r["compound"] == r["compound_plain"]
