@@ -8,7 +8,7 @@ does not overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.moments import STAR_COLUMNS, floored_counts, histogram_moments
@@ -37,18 +37,19 @@ def hotel_profile(reviews: DataFrame, entity: str = "hotel_name") -> DataFrame:
     )
 
 
+def moment_columns() -> dict[str, Column]:
+    """n, mu, var, sd and skew of a row's floored mean star counts."""
+    m = histogram_moments(floored_counts())
+    return {name: m[name] for name in ("n", "mu", "var", "sd", "skew")}
+
+
 def rating_moments(profile: DataFrame, entity: str = "hotel_name") -> DataFrame:
     """Moments of the rating distribution of each entity's floored mean histogram."""
-    m = histogram_moments(floored_counts())
-    return profile.select(
-        entity,
-        m["n"].alias("n"), m["mu"].alias("mu"), m["var"].alias("var"),
-        m["sd"].alias("sd"), m["skew"].alias("skew"),
-    )
+    return profile.select(entity, *[c.alias(n) for n, c in moment_columns().items()])
 
 
-def band_limits(moments: DataFrame, entity: str = "hotel_name") -> DataFrame:
-    """Upper and lower rating limits of the taste band for each entity.
+def band_limit_columns() -> dict[str, Column]:
+    """Upper and lower taste-band limits from a row's ``mu``, ``sd`` and ``skew``.
 
     The skew-normal curve takes the histogram mean, deviation and skewness as
     location, scale and shape. The upper limit sits ``h`` deviations below the
@@ -75,14 +76,22 @@ def band_limits(moments: DataFrame, entity: str = "hotel_name") -> DataFrame:
              .otherwise(mu - sd * upper_h(upper_idx)))
     lower = (F.when(a.isNull() | (lower_target <= 0) | lower_idx.isNull(), F.lit(0.0))
              .otherwise(mu - sd * lower_h(lower_idx)))
-    return moments.select(entity, upper.alias("upper_limit"), lower.alias("lower_limit"))
+    return {"upper_limit": upper, "lower_limit": lower}
+
+
+def band_limits(moments: DataFrame, entity: str = "hotel_name") -> DataFrame:
+    """Upper and lower rating limits of the taste band for each entity (see
+    :func:`band_limit_columns`)."""
+    return moments.select(entity, *[c.alias(n) for n, c in band_limit_columns().items()])
 
 
 def hotel_stats(profile: DataFrame, entity: str = "hotel_name") -> DataFrame:
-    """Profile, moments and band limits of each entity in one row."""
-    moments = rating_moments(profile, entity)
-    bands = band_limits(moments, entity)
-    return (profile.join(moments, entity, "left").join(bands, entity, "left"))
+    """Profile, moments and band limits of each entity in one row.
+
+    Moments and limits are columns of the profile row itself, so the profile (and
+    the review shuffle behind it) is computed once, with no self-joins.
+    """
+    return profile.withColumns(moment_columns()).withColumns(band_limit_columns())
 
 
 def pooled_histogram(profile: DataFrame) -> DataFrame:
