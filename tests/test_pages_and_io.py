@@ -135,3 +135,12 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     write_csv(df, out)
     back = sorted(read_csv(spark, out, df.schema).collect())
     assert back == sorted(df.collect())
+
+
+def test_stage_stores_each_result_in_a_fresh_folder(spark):
+    from tastelens.sources.tables import stage
+    df = spark.createDataFrame([(1, "a"), (2, None), (2, None)], "k long, v string")
+    first, second = stage(df, "stage_test"), stage(df, "stage_test")
+    assert first.inputFiles() and set(first.inputFiles()).isdisjoint(second.inputFiles())
+    assert sorted(first.collect(), key=lambda r: r["k"]) == \
+        sorted(df.collect(), key=lambda r: r["k"])
