@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import table_path
-from . import contamination, line_dedup, near_duplicates, packing
+from . import contamination, language, licenses, line_dedup, near_duplicates, packing, quality_model
 from . import quality_rules as rules
 
 
+# A fixed quarter of the documents, which no model learns from.
+HELD_OUT = "crc32(cast(doc_id AS string)) % 4 = 2"
+
+
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the corpus; jobs that cut their lineage need the checkpoint folder."""
     ensure_checkpoint_dir(spark)
@@ -45,3 +49,26 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of each document that near-equal earlier ones, and where those are."""
     return line_dedup.find_repeated_lines(corpus_table(spark, folder, "documents"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices of every document."""
+    return licenses.scan_licenses(corpus_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of the labelled ones."""
+    docs = corpus_table(spark, folder, "documents").withColumn("held_out", F.expr(HELD_OUT))
+    model = language.train(docs.where("NOT held_out"))
+    return language.identify(docs, model).select(
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learnt from three quarters of the labelled ones."""
+    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
+    labels = corpus_table(spark, folder, "labels").where(f"NOT ({HELD_OUT})").select("doc_id", "quality")
+    model = quality_model.train(docs.join(labels, "doc_id"))
+    return quality_model.score_quality(docs, model).select(
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
