@@ -35,11 +35,18 @@ SIMILARITY = 0.8
 #: Sketches a document, and runs in each. At the threshold, 0.8 ** 3 = 0.51 of pairs share a
 #: given sketch and all but one in 5,000 share at least one of twelve.
 SKETCHES, SKETCH_RUNS = 12, 3
+#: One-bit hashes of a document, in words of 64 bits. A bit differs with probability 0.1 at the
+#: threshold; pairs beyond the mean by 4.5 standard deviations are not aligned.
+BIT_WORDS = 8
+DEVIATIONS = 4.5
 #: In each round, so many times more leading documents are compared than in all before it.
 GROWTH = 16
 
 _FACTORS = mixed(np.arange(1, 65, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
+_BIT_FACTORS = (mixed(np.arange(1000, 1000 + 64 * BIT_WORDS, dtype=np.uint64) * _FACTORS[5])
+                >> np.uint64(32)).astype(np.uint32).reshape(BIT_WORDS, 64) | np.uint32(1)
+
 
 def labelled_runs(words: np.ndarray) -> np.ndarray:
     """Hashes of the runs of five words, each with the number of equal ones before it."""
@@ -70,6 +77,20 @@ def order_sketches(runs: np.ndarray) -> np.ndarray:
     return total
 
 
+def minimum_bits(runs: np.ndarray) -> np.ndarray:
+    """One bit of the smallest hash of all runs, for each of many hash functions."""
+    short = (runs >> np.uint64(32)).astype(np.uint32)
+    least = []
+    for factors in _BIT_FACTORS:  # 64 functions at a time, so a long text needs little memory
+        ranks = short[None, :] * factors[:, None]
+        ranks ^= ranks >> np.uint32(15)
+        ranks *= np.uint32(0x846CA68B)
+        ranks ^= ranks >> np.uint32(16)
+        least.append(ranks.min(axis=1))
+    bits = (np.array(least) * np.uint32(0x9E3779B1) >> np.uint32(31)).astype(np.uint8)
+    return np.packbits(bits, axis=1).view(np.int64).ravel()
+
+
 def alignment(a: np.ndarray, b: np.ndarray, threshold: float = SIMILARITY) -> float:
     """Aligned runs over all runs of two texts, or 0 if that is below ``threshold``.
 
@@ -117,18 +138,18 @@ def own_hash(words: np.ndarray) -> np.int64:
     return mixed(np.array([np.sum(words * powers, dtype=np.uint64)])).view(np.int64)[0]
 
 
-def _words(docs: DataFrame) -> DataFrame:
-    """The labelled runs of each document."""
+def _aligned_parts(docs: DataFrame) -> DataFrame:
+    """The labelled runs of each document, and its one-bit hashes."""
     def run(batch: pa.RecordBatch) -> Iterator[dict]:
         texts = batch.column(1).to_pylist()
         for a, b in blocks(texts):
             words, begins = hashed_words(texts[a:b])
-            yield {"id": batch.column(0).slice(a, b - a),
-                   "runs": [labelled_runs(words[x:y]).tobytes()
-                            for x, y in zip(begins[:-1], begins[1:], strict=True)]}
+            runs = [labelled_runs(words[x:y]) for x, y in zip(begins[:-1], begins[1:], strict=True)]
+            yield {"id": batch.column(0).slice(a, b - a), "runs": [r.tobytes() for r in runs],
+                   "bits": [minimum_bits(r) for r in runs]}
 
     kind = docs.schema["id"].dataType.simpleString()
-    return map_arrow(docs, f"id {kind}, runs binary", run)
+    return map_arrow(docs, f"id {kind}, runs binary, bits array<long>", run)
 
 
 def _similar(pairs: DataFrame, threshold: float) -> DataFrame:
@@ -158,7 +179,13 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                    in_bucket.orderBy("id").rowsBetween(Window.unboundedPreceding,
                                                        Window.unboundedFollowing)))
                .where("size > 1").withColumn("root", F.col("id")).checkpoint())
-    runs = _words(docs.join(members.select("id").distinct(), "id", "left_semi")).checkpoint()
+    runs = _aligned_parts(
+        docs.join(members.select("id").distinct(), "id", "left_semi")).checkpoint()
+    members = members.join(runs.select("id", "bits"), "id")
+    apart = (1 - threshold) / 2
+    bits = 64 * BIT_WORDS
+    most = int(bits * apart + DEVIATIONS * (bits * apart * (1 - apart)) ** 0.5)
+    close = " + ".join(f"bit_count(bits[{i}] ^ bits_a[{i}])" for i in range(BIT_WORDS))
 
     links = groups = None  # similar pairs so far, and the (node, root) that they make
     low, high = 1, 2
@@ -174,8 +201,10 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         if members.isEmpty():
             break
         leading = (members.where(f"place >= {low} AND place < {high}")
-                   .selectExpr("bucket", "id AS a", "place AS first", "root AS other"))
-        pairs = (members.join(leading, "bucket").where("first < place AND root != other")
+                   .selectExpr("bucket", "id AS a", "place AS first", "root AS other",
+                               "bits AS bits_a"))
+        pairs = (members.join(leading, "bucket")
+                 .where(f"first < place AND root != other AND {close} <= {most}")
                  .select("a", F.col("id").alias("b")).distinct())
         full = (pairs.join(runs.selectExpr("id AS a", "runs AS runs_a"), "a")
                 .join(runs.selectExpr("id AS b", "runs AS runs_b"), "b")
