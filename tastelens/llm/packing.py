@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -51,6 +52,10 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 #: are those of the letters and of the punctuation.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([^A-Za-z0-9'\x00-\x20\x7f-\U0010ffff]*)")
 
+#: The tokenizer writes bytes as characters; those that cannot be printed follow from 256 on.
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(
+    b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b))}
+
 
 class WordEncoder:
     """Token ids of whole texts from the ids of their distinct words.
@@ -73,7 +78,7 @@ class WordEncoder:
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
             self.closing.clear()
-        if len(self.parts) > 2 * CACHED_WORDS:
+        if len(self.parts) > 3 * CACHED_WORDS:
             self.parts = {"": b""}
         split: dict[bytes, tuple[str, str]] = {}
         for word in set().union(*texts).difference(self.words):
@@ -82,8 +87,9 @@ class WordEncoder:
             split[word] = (plain[1].lower(), plain[2]) if plain else (text, "")
         parts, rest, model = self.parts, [], self.tokenizer.model
         for part in {p for pair in split.values() for p in pair}.difference(parts):
-            if part.isascii() and part.isalpha() and part.islower():
-                parts[part] = np.array([t.id for t in model.tokenize(part)], "<u4").tobytes()
+            if part.isalpha() and _PLAIN.fullmatch(part):
+                written = part.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                parts[part] = array("I", [t.id for t in model.tokenize(written)]).tobytes()
             else:
                 rest.append(part)
         for part, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False),
