@@ -6,6 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+ROWS_A_PARTITION = 500_000
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` and read it in no more partitions than its rows need.
+
+    Tables of links shrink from pass to pass; in as many partitions as the documents had, each
+    further shuffle would write thousands of almost empty files.
+    """
+    df = df.checkpoint()
+    return df.coalesce(df.count() // ROWS_A_PARTITION + 1)
+
+
 def _least(links: DataFrame) -> DataFrame:
     """For each node, the smallest of its neighbours."""
     return links.groupBy("a").agg(F.min("b").alias("least"))
@@ -20,21 +33,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     so a node with very many links is no load on a single task. Links of a node to itself and
     repeated links do no harm; without links there are no rows.
     """
-    links = links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct().checkpoint()
+    links = stored(links.where("a != b")
+                   .selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
     while True:
         both = links.unionAll(links.selectExpr("b AS a", "a AS b"))
         # Larger neighbours, and the node itself, are tied to the smallest one.
         least = _least(both).select("a", F.least("a", "least").alias("least"))
-        larger = (both.join(least, "a").where("b > a").selectExpr("b AS a", "least AS b")
-                  .unionAll(least.selectExpr("a", "least AS b"))
-                  .where("a != b").distinct().checkpoint())
+        larger = stored(both.join(least, "a").where("b > a").selectExpr("b AS a", "least AS b")
+                        .unionAll(least.selectExpr("a", "least AS b"))
+                        .where("a != b").distinct())
         if _all_tied_to_roots(larger):
             return larger.selectExpr("a AS node", "b AS root").unionAll(
                 larger.selectExpr("b AS node", "b AS root").distinct())
         # Smaller neighbours are tied to the smallest one.
         least = _least(larger)
-        links = (larger.join(least, "a").where("b != least").selectExpr("b AS a", "least AS b")
-                 .unionAll(least.selectExpr("a", "least AS b")).distinct().checkpoint())
+        links = stored(larger.join(least, "a").where("b != least")
+                       .selectExpr("b AS a", "least AS b")
+                       .unionAll(least.selectExpr("a", "least AS b")).distinct())
 
 
 def _all_tied_to_roots(links: DataFrame) -> bool:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from .components import connected_components, stored
 from .words import blocks, free_name, hashed_words, map_arrow, mixed, windows
 
 RUN_WORDS = 5
@@ -195,21 +195,21 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
             members = (members.drop("root")
                        .join(groups.withColumnRenamed("node", "id"), "id", "left")
                        .withColumn("root", F.coalesce("root", "id")))
-            members = (members.withColumn("open", F.min("root").over(in_bucket)
-                                          != F.max("root").over(in_bucket))
-                       .where(F.col("open") & (F.col("size") > low)).drop("open").checkpoint())
+            members = stored(members.withColumn("open", F.min("root").over(in_bucket)
+                                                != F.max("root").over(in_bucket))
+                             .where(F.col("open") & (F.col("size") > low)).drop("open"))
         if members.isEmpty():
             break
         leading = (members.where(f"place >= {low} AND place < {high}")
                    .selectExpr("bucket", "id AS a", "place AS first", "root AS other",
                                "bits AS bits_a"))
-        pairs = (members.join(leading, "bucket")
+        pairs = stored(members.join(leading, "bucket")
                  .where(f"first < place AND root != other AND {close} <= {most}")
                  .select("a", F.col("id").alias("b")).distinct())
         full = (pairs.join(runs.selectExpr("id AS a", "runs AS runs_a"), "a")
                 .join(runs.selectExpr("id AS b", "runs AS runs_b"), "b")
                 .select("a", "b", "runs_a", "runs_b"))
-        found = _similar(full, threshold).checkpoint()
+        found = stored(_similar(full, threshold))
         links = found if links is None else links.unionAll(found)
         groups = connected_components(links)
         low, high = high, high * GROWTH
