@@ -61,7 +61,7 @@ def line_fault(line: str, n_words: int) -> str | None:
         return "symbols"
     if n_words >= 5 and (line.count("!") * 3 > n_words or line.isupper()):
         return "shouting"
-    if n_words >= 40 and count_of(MARKS, line) * 40 < n_words:
+    if n_words >= 40 and count_of(MARKS, line) * 100 < n_words:
         return "punctuation"
     return None
 
