@@ -43,56 +43,68 @@ TEMPLATES = (
                   "License"),
 )
 
-_OTHER = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_OTHER = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def spaced_words(text: Column) -> Column:
     """The words of a text, with one space before, between and after them."""
-    lower = F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER)
-    return F.regexp_replace(F.concat(F.lit(" "), lower, F.lit(" ")), _OTHER, " ")
+    lower = F.translate(text, _UPPER, _LOWER)
+    return F.regexp_replace(F.concat(F.lit(" "), lower, F.lit(" ")), _OTHER + "+", " ")
 
 
 def count_spaces(text: Column) -> Column:
     return (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))).cast("long")
 
 
-def _any_of(words: list[str]) -> str:
-    """A pattern for any of the words or phrases, without the spaces around them."""
-    return "(?<= )(" + "|".join(map(re.escape, words)) + ")(?= )"
+def _any_of(phrases: list[str]) -> str:
+    """A pattern for any of the phrases in spaced words, without the spaces around them."""
+    return "(?<= )(" + "|".join(map(re.escape, phrases)) + ")(?= )"
+
+
+def _anywhere(phrases: list[str]) -> str:
+    """A pattern for any of the phrases in a text as it was written."""
+    spread = "|".join((_OTHER + "+").join(map(re.escape, p.split())) for p in phrases)
+    return f"(?i)(?:^|{_OTHER})(?:{spread})(?!{_WORD})"
 
 
 def template_words(text: str) -> list[str]:
-    return sorted(set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())))
+    return sorted(set(re.findall(_WORD + "+", text.lower())))
 
 
-def match_templates(docs: DataFrame, templates: tuple = TEMPLATES,
-                    containment: float = CONTAINMENT) -> DataFrame:
-    """Documents (id, text) with matching lines: ``found`` labels and the best ``share``."""
-    lines = docs.select("id", F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))
-    lines = lines.select("id", spaced_words(F.col("line")).alias("line"))
+def template_prefixes(docs: DataFrame, templates: tuple = TEMPLATES,
+                      containment: float = CONTAINMENT) -> list[tuple]:
+    """(word, label, all words, place, least) for the rarest words of each template.
+
+    A matching line holds ``least`` of the template's words, so it holds one of these. How rare
+    a word is in ``docs`` (id, text) is counted over all of them; ``words`` start with the
+    rarest and ``place`` is that of ``word``.
+    """
     known = [(label, template_words(text)) for label, text in templates]
     every = sorted({w for _, words in known for w in words})
     # Counts of template words only: their number is that of the templates, not of the documents.
-    counts = dict(docs.select(F.explode(F.regexp_extract_all(
-        spaced_words(F.col("text")), F.lit(_any_of(every)), F.lit(1))).alias("word"))
-        .groupBy("word").count().collect())
-
-    rows, rare_words = [], set()
+    counts = dict(docs.select(F.explode(F.split("text", _OTHER + "+")).alias("word"))
+                  .select(F.lower("word").alias("word")).where(F.col("word").isin(every))
+                  .groupBy("word").count().collect())
+    found = []
     for label, words in known:
         words = sorted(words, key=lambda w: (counts.get(w, 0), w))
         least = math.ceil(containment * len(words) - 1e-9)
-        rows += [F.struct(F.lit(word).alias("word"), F.lit(label).alias("label"),
-                          F.lit(words).alias("words"), F.lit(place).alias("place"),
-                          F.lit(least).alias("least"))
-                 for place, word in enumerate(words[:len(words) - least + 1])]
-        rare_words |= set(words[:len(words) - least + 1])
-    prefixes = docs.sparkSession.range(1).select(F.inline(F.array(*rows)))
-    rare = _any_of(sorted(rare_words))
-    candidates = (lines.where(F.col("line").rlike(rare))
+        found += [(word, label, words, place, least)
+                  for place, word in enumerate(words[:len(words) - least + 1])]
+    return found
+
+
+def match_templates(lines: DataFrame, prefixes: list[tuple]) -> DataFrame:
+    """Documents with matching ``lines`` (id, line): ``found`` labels and the best ``share``."""
+    rare = _any_of(sorted({p[0] for p in prefixes}))
+    table = lines.sparkSession.createDataFrame(
+        prefixes, "word string, label string, words array<string>, place int, least int")
+    candidates = (lines.select("id", spaced_words(F.col("line")).alias("line"))
                   .select("id", "line", F.explode(F.array_distinct(F.regexp_extract_all(
                       "line", F.lit(rare), F.lit(1)))).alias("word"))
-                  .join(F.broadcast(prefixes), "word")
+                  .join(F.broadcast(table), "word")
                   .where((count_spaces(F.col("line")) - 1 >= F.col("least"))
                          & (F.size("words") - F.col("place") >= F.col("least"))))
     shared = F.size(F.array_intersect("words", F.split(F.trim("line"), " ")))
@@ -109,25 +121,39 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     score is 1 with a phrase, else the largest share of a matching template's words.
     """
     docs = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    phrase = _any_of(list(PHRASES))
-    words = docs.select("id", spaced_words(F.col("text")).alias("words"))
-    n_base = F.regexp_count("words", F.lit(phrase)).cast("long")
-    has = F.col("n_base") > 0
+    prefixes = template_prefixes(docs, templates)
+    rare, phrases = sorted({p[0] for p in prefixes}), list(PHRASES)
+
+    # One search finds the texts with a phrase or a rare word; only these are looked at closely.
+    text, has_rare = F.col("marked"), _anywhere(rare)
+    parts = docs.select(
+        "id", F.split("text", _OTHER + "+").alias("parts"),
+        F.when(F.col("text").rlike(_anywhere(phrases + rare)), F.col("text")).alias("marked"))
+    ends = [F.when(F.element_at("parts", i) == "", 1).otherwise(0) for i in (1, -1)]
+    n_words = F.greatest(F.size("parts") - ends[0] - ends[1], F.lit(0)).cast("long")
+    phrase = _any_of(phrases)
+    words = parts.select(
+        "id", F.coalesce(n_words, F.lit(0)).alias("n_words"), F.lit(phrase).alias("phrase"),
+        F.when(text.rlike(_anywhere(phrases)), spaced_words(text)).alias("words"),
+        F.filter(F.split(text, "\n"), lambda x: x.rlike(has_rare)).alias("lines"))
     before_first = F.expr("left(words, regexp_instr(words, phrase) - 1)")
-    before_last = F.regexp_extract("words", "^(.*)" + phrase, 1)
+    before_last = F.regexp_extract("words", "(?s)^(.*)" + phrase, 1)
     base = F.array_compact(F.array(*[
         F.when(F.contains("words", F.lit(f" {p} ")), label) for p, label in PHRASES.items()]))
-    measured = words.withColumn("n_base", n_base).withColumn("phrase", F.lit(phrase)).select(
-        "id", F.greatest(count_spaces(F.col("words")) - 1, F.lit(0)).alias("n_words"), "n_base",
-        F.when(has, count_spaces(before_first) - 1).alias("first_word"),
-        F.when(has, count_spaces(before_last) - 1).alias("last_word"),
-        F.when(has, base).otherwise(F.array().cast("array<string>")).alias("base"))
-    matched = match_templates(docs, templates).withColumnRenamed("id", "match_id")
+    none = F.array().cast("array<string>")
+    measured = words.select(
+        "id", "n_words", "lines",
+        F.coalesce(F.regexp_count("words", F.lit(phrase)), F.lit(0)).cast("long").alias("n_base"),
+        (count_spaces(before_first) - 1).alias("first_word"),
+        (count_spaces(before_last) - 1).alias("last_word"),
+        F.when(F.col("words").isNull(), none).otherwise(base).alias("base")).checkpoint()
+
+    lines = measured.select("id", F.explode("lines").alias("line"))
+    matched = match_templates(lines, prefixes).withColumnRenamed("id", "match_id")
     joined = measured.join(matched, F.col("id").eqNullSafe(F.col("match_id")), "left")
-    labels = F.array_distinct(F.concat("base", F.coalesce(
-        "found", F.array().cast("array<string>"))))
+    labels = F.array_distinct(F.concat("base", F.coalesce("found", none)))
     return joined.select(
         F.col("id").alias(id_col), "n_words", "n_base", "first_word", "last_word",
         F.array_join(F.array_sort("base"), ",").alias("base_labels"),
         F.array_join(F.array_sort(labels), ",").alias("labels"),
-        F.when(has, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"))
+        F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"))
