@@ -12,10 +12,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import stable_output_path
+from ..sources.tables import table_path
 from ..streaming import reviews as streaming
 
-REVIEW_FILES = "hotel_reviews.parquet"
-
 
 def _key(base_dir: str) -> str:
     return hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
@@ -24,7 +23,7 @@ def _key(base_dir: str) -> str:
 def review_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream scraped rows into the review store keyed by review id; return the store."""
     root = stable_output_path(spark, "review_store", _key(base_dir))
-    rows = streaming.review_stream(spark, base_dir, REVIEW_FILES)
+    rows = streaming.review_stream(spark, table_path(base_dir, "hotel_reviews"))
     query = streaming.upsert_reviews(rows, root + "/store", root + "/checkpoint")
     streaming.run_to_end(query)
     return streaming.read_store(spark, root + "/store")
@@ -32,8 +31,8 @@ def review_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scraped_star_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running per-hotel counts of distinct scraped reviews by star."""
-    root = stable_output_path(spark, "star_counts", _key(base_dir))
-    rows = streaming.review_stream(spark, base_dir, REVIEW_FILES)
+    root = stable_output_path(spark, "star_count_snapshots", _key(base_dir))
+    rows = streaming.review_stream(spark, table_path(base_dir, "hotel_reviews"))
     query = streaming.star_count_stream(rows, root + "/table", root + "/checkpoint")
     streaming.run_to_end(query)
     return streaming.latest_counts(spark, root + "/table").select(

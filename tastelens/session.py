@@ -2,8 +2,9 @@
 
 Every job reads its inputs with ``spark.read`` and writes stage tables under one
 shared root, so a lost executor only costs a recomputation from stored data.
-The root is, in order of preference: the ``tastelens.output.dir`` setting, the
-cluster's ``spark.checkpoint.dir``, or the SQL warehouse directory.
+The root is, in order of preference: the ``spark.tastelens.output.dir`` setting or the
+cluster's ``spark.checkpoint.dir``. Only a session on a single machine may do without
+both; it writes to the SQL warehouse folder.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_KEY = "tastelens.output.dir"
+OUTPUT_DIR_KEY = "spark.tastelens.output.dir"
 
 # Settings every job relies on: adaptive execution re-plans joins once input
 # sizes are known (broadcast only when measured small, split skewed keys), and a
@@ -40,15 +41,17 @@ def build_session(app_name: str = "tastelens", master: str | None = None,
     return spark
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
-    """Point ``checkpoint()`` at the cluster's shared ``spark.checkpoint.dir``."""
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``checkpoint()`` at the cluster's shared ``spark.checkpoint.dir``.
+
+    Where that is unset, checkpoints go to a folder under the output root.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
+    sc.setCheckpointDir(configured or output_root(spark) + "/checkpoints")
     return sc.getCheckpointDir()
 
 
@@ -58,6 +61,10 @@ def output_root(spark: SparkSession) -> str:
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError(f"set {OUTPUT_DIR_KEY} or spark.checkpoint.dir to a folder that all "
+                         "executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 

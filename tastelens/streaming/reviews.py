@@ -14,6 +14,8 @@ store provider (``spark.sql.streaming.stateStore.providerClass``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +24,15 @@ from ..sources.tables import conform, HOTEL_REVIEWS
 STORE_COLUMNS = ["review_id", "hotel_name", "fetched_at", "review_text", "review_rating"]
 
 
-def review_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
+def review_stream(spark: SparkSession, table: str,
                   files_per_batch: int | None = None) -> DataFrame:
-    """Scraped review rows from the parquet files in ``folder`` as a stream."""
-    sample = spark.read.option("pathGlobFilter", file_glob).parquet(folder)
-    reader = spark.readStream.schema(sample.schema).option("pathGlobFilter", file_glob)
+    """Scraped review rows of ``table``, a parquet file or a folder of them, as a stream."""
+    reader = spark.readStream.schema(spark.read.parquet(table).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.parquet(folder), HOTEL_REVIEWS)
+    # A stream takes a plain path for a folder; a pattern may match a single file as well.
+    table = table.rstrip("/")
+    return conform(reader.parquet(f"{table[:-1]}[{table[-1]}]"), HOTEL_REVIEWS)
 
 
 def run_to_end(query) -> None:
@@ -65,27 +68,27 @@ def star_counts(rows: DataFrame) -> DataFrame:
         *[F.count_if(F.col("review_rating") == k).alias(f"s{k}") for k in STAR_LEVELS])
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _complete_snapshots(spark: SparkSession, table: str, batch: str = "*") -> list[str]:
+    """Folders of snapshots that were written to their end, oldest batch first."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        f"{table}/batch={batch}/try=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getParent().toString() for s in fs.globStatus(pattern) or ())
 
 
 def star_count_stream(rows: DataFrame, table: str, checkpoint: str,
                       available_now: bool = True):
     """Keep running star counts; publish each micro-batch's full result as a snapshot.
 
-    Snapshot ``batch=<id>`` is written once; a batch replayed after a restart finds
-    its snapshot already committed and leaves it as it is.
+    Each try at a batch writes a folder of its own, and only a complete one is read. A
+    batch replayed after a crash thus never adds rows to what the crash left behind.
     """
     spark = rows.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        target = f"{table}/batch={batch_id:012d}"
-        if _path_exists(spark, target + "/_SUCCESS"):
-            return
-        batch.write.mode("append").parquet(target)
+        name = f"{batch_id:012d}"
+        if not _complete_snapshots(spark, table, name):
+            batch.write.parquet(f"{table}/batch={name}/try={uuid.uuid4().hex}")
 
     writer = (star_counts(rows).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(publish))
@@ -95,6 +98,4 @@ def star_count_stream(rows: DataFrame, table: str, checkpoint: str,
 
 def latest_counts(spark: SparkSession, table: str) -> DataFrame:
     """The most recent published snapshot of the star counts."""
-    snapshots = spark.read.parquet(table)
-    latest = snapshots.select(F.max("batch")).scalar()
-    return snapshots.where(F.col("batch") == latest).drop("batch")
+    return spark.read.parquet(_complete_snapshots(spark, table)[-1])

@@ -85,6 +85,19 @@ def test_review_fields(pages):
     assert second["review_date"] is None and second["review_text"] == "No rating"
 
 
+def test_very_long_and_unclosed_date_spans(spark):
+    # Made-up pages whose date runs on for 100,000 characters.
+    long = "x" * 100_000
+    page = _page(reviews=[_review("bubble_40", "Nice", "Good", long)])
+    unclosed = _page(reviews=[_review("bubble_40", "Nice", "Good", None)[:-6]
+                              + '<span class="teHYY _R Me S4 H3">' + long])
+    rows = [(i, "u", dt.datetime(2024, 3, 1), 200, html) for i, html in enumerate((page, unclosed))]
+    found = ingest.page_reviews(P.fetched_ok(spark.createDataFrame(rows, HOTEL_PAGES))).collect()
+    dates = {r["page_id"]: r["review_date"] for r in found}
+    assert dates[0] == "Date of stay: " + long
+    assert not dates[1]
+
+
 def test_ingest_keeps_latest_fetch_of_repeated_text(pages):
     out = {r["review_text"]: r for r in ingest.ingest_reviews(ingest.parse_pages(pages)).collect()}
     kept = out["Goodroom & view"]

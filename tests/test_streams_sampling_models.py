@@ -47,6 +47,33 @@ def test_stream_jobs_resume_without_loss_or_duplicates(spark):
     assert counts["s4"] == 80 - counts["s5"]
 
 
+def test_stream_reads_a_single_file_and_a_folder_of_part_files(spark):
+    root = new_output_path(spark, "stream_parts")
+    table = root + "/hotel_reviews.parquet"
+    for ids in (range(40), range(30, 70)):  # stopped after the first run, then restarted
+        spark.createDataFrame(_rows(ids), HOTEL_REVIEWS).repartition(4) \
+            .write.mode("append").parquet(table)
+        streaming.run_to_end(streaming.upsert_reviews(
+            streaming.review_stream(spark, table), root + "/store", root + "/ckpt"))
+    found = [r[0] for r in streaming.read_store(spark, root + "/store").select("review_id").collect()]
+    assert sorted(found) == list(range(70))
+    part = spark.read.parquet(table).inputFiles()[0]
+    query = streaming.star_count_stream(streaming.review_stream(spark, part), root + "/table",
+                                        root + "/ckpt2")
+    streaming.run_to_end(query)
+    ids = spark.read.parquet(part).select("review_id").distinct().count()
+    assert streaming.latest_counts(spark, root + "/table").first()["scraped"] == ids
+
+
+def test_incomplete_snapshot_is_not_read(spark):
+    root = new_output_path(spark, "snapshots")
+    for batch, success in ((0, "true"), (1, "false")):
+        spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", success)
+        spark.range(batch + 1).write.parquet(f"{root}/batch={batch:012d}/try=a")
+    spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert streaming.latest_counts(spark, root).count() == 1
+
+
 def test_split_sizes_are_exact_and_disjoint(spark):
     sample = spark.createDataFrame([(i, i % 2) for i in range(1188)], "review_id long, label int")
     split = sampling.seeded_split(sample).cache()
