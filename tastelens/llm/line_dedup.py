@@ -1,33 +1,36 @@
 """Near-equal lines across documents: the earliest stays, later ones go.
 
 Two lines are near-equal if one becomes the other when at most one word is inserted, left
-out or replaced; letter case and punctuation do not count. Each line emits the hash of
-itself and of every variant with one word left out, and near-equal lines meet in equal
-hashes: a line meets a longer one in the variant that lacks the extra word, and one of its
-own length in the variants that lack the differing word at the same place. Variants of
-different places never meet, so what meets is within the edit bound but for clashes of
-64-bit hashes.
+out or replaced; letter case and punctuation do not count. Lines of fewer than ``min_words``
+words must be equal, as one word can change all that they say, and lines without any word
+must have the same characters.
+
+Each longer line emits the hash of itself and of every variant with one word left out, and
+near-equal lines meet in equal hashes: a line meets a longer one in the variant that lacks the
+extra word, and one of its own length in the variants that lack the differing word at the same
+place. Variants of different places never meet, so what meets is within the edit bound but for
+clashes of 64-bit hashes.
 
 Long lines have as many variants as words. So only lines emit them that can have a partner:
 one edit leaves either the first or the second half of a line as it was, and a line whose
 halves occur nowhere else is left out beforehand.
 
 Equal lines count once per step, however often they occur, and each step groups by hash with
-partial sums, so no task gets all copies of a line. Lines of fewer than ``min_words`` words,
-null texts and empty lines never go. Documents are ordered by id, then lines by place; a
-document without an id keeps all of its lines.
+partial sums, so no task gets all copies of a line. Null texts and blank lines never go.
+Documents are ordered by id, then lines by place; a document without an id keeps all of its
+lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .words import Runs, blocks, free_name, hashed_words, map_arrow, mixed
+from .words import Runs, blocks, codes_of, free_name, hashed_words, map_arrow, mixed
 
 MIN_WORDS = 10
 _SALT = np.uint64(0xD6E8FEB86659FD93)
@@ -45,27 +48,40 @@ def half_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 def _split(texts: list[str | None], places: list[list[int]] | None = None) -> tuple:
-    """Lines of the texts, or those at the given places: text, place, words and their bounds."""
+    """Lines of the texts, or those at the given places: text, place, words, bounds and line."""
     rows = [(i, k, x) for i, t in enumerate(texts) for k, x in enumerate((t or "").split("\n"))]
     if places is not None:
         wanted = [set(p) for p in places]
         rows = [r for r in rows if r[1] in wanted[r[0]]]
     text, place, lines = zip(*rows, strict=True)
     words, begins = hashed_words(lines)
-    return np.array(text), np.array(place), words, begins[:-1], begins[1:]
+    return np.array(text), np.array(place), words, begins[:-1], begins[1:], lines
+
+
+def line_keys(lines: Sequence[str], words: np.ndarray, starts: np.ndarray,
+              ends: np.ndarray) -> np.ndarray:
+    """A hash of each line's words, or of its characters if it has none."""
+    keys = Runs(words).whole(starts, ends)
+    bare = np.flatnonzero(starts == ends)
+    codes, begins = codes_of([lines[i].strip() for i in bare])
+    keys[bare] = Runs(codes.astype(np.uint64)).whole(begins[:-1], begins[1:] - 1)
+    return keys
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Long enough lines: document id, place, a hash of the line and those of its halves."""
+    """Lines with text: document id, place, a hash of the line and, if long, of its halves."""
     def run(batch: pa.RecordBatch) -> Iterator[dict]:
         ids, texts = batch.column(0), batch.column(1).to_pylist()
         for a, b in blocks(texts):
-            text, place, words, starts, ends = _split(texts[a:b])
-            long = np.flatnonzero(ends - starts >= min_words)
-            starts, ends = starts[long], ends[long]
-            yield {"id": ids.take(pa.array(text[long] + a)), "place": place[long],
-                   "line": Runs(words).whole(starts, ends).view(np.int64),
-                   "halves": list(half_keys(words, starts, ends).view(np.int64))}
+            text, place, words, starts, ends, lines = _split(texts[a:b])
+            keys = line_keys(lines, words, starts, ends).view(np.int64)
+            full = np.array([bool(x.strip()) for x in lines])
+            long = ends - starts >= min_words
+            for of in (np.flatnonzero(full & long), np.flatnonzero(full & ~long)):
+                halves = (list(half_keys(words, starts[of], ends[of]).view(np.int64))
+                          if long[of].any() else [None] * len(of))
+                yield {"id": ids.take(pa.array(text[of] + a)), "place": place[of],
+                       "line": keys[of], "halves": halves}
 
     kind = docs.schema["id"].dataType.simpleString()
     return map_arrow(docs, f"id {kind}, place int, line long, halves array<long>", run)
@@ -79,7 +95,7 @@ def _variants(docs: DataFrame) -> DataFrame:
     def run(batch: pa.RecordBatch) -> Iterator[dict]:
         ids, texts, wanted = batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()
         for a, b in blocks(texts):
-            text, place, words, starts, ends = _split(texts[a:b], wanted[a:b])
+            text, place, words, starts, ends, _ = _split(texts[a:b], wanted[a:b])
             line = np.repeat(np.arange(len(starts)), ends - starts)
             gaps = np.concatenate([np.arange(x, y) for x, y in zip(starts, ends, strict=True)])
             out = Runs(words).without(starts[line], ends[line], gaps)
@@ -99,13 +115,14 @@ def find_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """One row per document with lines to remove: its id, their places and the earliest ones.
 
     ``places`` counts lines from 0; ``first_ids`` holds, for each, the document of an earlier
-    near-equal line.
+    near-equal line. Lines of fewer than ``min_words`` words go only if equal.
     """
     docs = (docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
             .where("id IS NOT NULL"))
     at = F.struct("id", "place")
     lines = _lines(docs, min_words).checkpoint()
-    distinct = lines.groupBy("line").agg(F.min(F.struct("id", "place", "halves")).alias("at"))
+    distinct = (lines.where("halves IS NOT NULL").groupBy("line")
+                .agg(F.min(F.struct("id", "place", "halves")).alias("at")))
 
     halves = distinct.select("at.id", "at.place", F.explode("at.halves").alias("key"))
     by_key = Window.partitionBy("key")
@@ -152,5 +169,5 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             value = F.when(F.col(places).isNull(), value).otherwise(
                 F.length(kept)).cast(docs.schema[c].dataType)
         columns.append(value.alias(c))
-    emptied = F.col(places).isNotNull() & (F.trim(F.translate(kept, "\n\t\r", "")) == "")
+    emptied = F.col(places).isNotNull() & ~kept.rlike(r"(?U)[^\s\x1C-\x1F]")
     return joined.where(~F.coalesce(emptied, F.lit(False))).select(*columns)

@@ -86,6 +86,17 @@ def test_lines_within_one_word_of_an_earlier_line_go(spark):
     assert {r.doc_id: r.text for r in kept.collect()} == {0: long, 2: "new", 3: None, 4: ""}
 
 
+def test_short_lines_go_if_equal(spark):
+    long = sentence(random.Random(8), 20)
+    page = f"Home | News\n\n{long}\n* * *\nAll prices in euro"
+    texts = [page, page.upper(), "home news\nAll prices in dollar\n***\n\u00a0", "* * *\n\u00a0\n"]
+    found = line_dedup.find_repeated_lines(table(spark, texts)).collect()
+    assert {r.doc_id: (r.places, r.first_ids) for r in found} == {
+        1: ([0, 2, 3, 4], [0] * 4), 2: ([0], [0]), 3: ([0], [0])}
+    kept = line_dedup.drop_repeated_lines(table(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in kept} == {0: page, 2: texts[2].split("\n", 1)[1]}
+
+
 def test_near_duplicates(spark):
     rng = random.Random(4)
     texts = [None, "", None, "one two", "One, two!"]
