@@ -1,10 +1,14 @@
 """License notices in documents, by phrases and by set similarity with notice templates.
 
-A line matches a template if it holds at least ``CONTAINMENT`` of the template's distinct words.
-Such a line must hold one of the template's rarest words, as many as may be missing plus one, so
-only lines with one of these are compared. How rare a word is comes from counts over all
-documents. Of these rare words, the position of the first one that a line holds bounds how many
-it can hold in all, and so does the line's number of words; what passes is intersected exactly.
+A block of text matches a template if it holds at least ``CONTAINMENT`` of the template's distinct
+words. Blocks are all lines and, as notices are often wrapped, all runs of ``ROOM`` times as many
+words as the template has, whatever lines they cross; the room is for comment marks and tags.
+
+A matching block must hold one of the template's rarest words, as many as may be missing plus one,
+so only those with one of these are compared. How rare a word is comes from counts over all
+documents. Of these rare words, the position of the first one that a block holds bounds how many
+it can hold in all, and so does its number of words; what passes is intersected exactly. Runs are
+looked for in overlapping stretches of the text, so that each lies whole in one of them.
 
 All steps are Spark SQL expressions and joins. Words are lower-cased A-Z, digits and non-ASCII
 characters. Null and empty texts have no words and no labels. Documents without an id are one
@@ -20,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CONTAINMENT = 0.9
+ROOM = 2
 
 # Phrases that give a label wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -70,16 +75,16 @@ def _anywhere(phrases: list[str]) -> str:
 
 
 def template_words(text: str) -> list[str]:
-    return sorted(set(re.findall(_WORD + "+", text.lower())))
+    return re.findall(_WORD + "+", text.lower())
 
 
 def template_prefixes(docs: DataFrame, templates: tuple = TEMPLATES,
                       containment: float = CONTAINMENT) -> list[tuple]:
-    """(word, label, all words, place, least) for the rarest words of each template.
+    """(word, label, all words, place, least, width) for the rarest words of each template.
 
-    A matching line holds ``least`` of the template's words, so it holds one of these. How rare
+    A matching block holds ``least`` of the template's words, so it holds one of these. How rare
     a word is in ``docs`` (id, text) is counted over all of them; ``words`` start with the
-    rarest and ``place`` is that of ``word``.
+    rarest and ``place`` is that of ``word``. ``width`` is the length of a run across lines.
     """
     known = [(label, template_words(text)) for label, text in templates]
     every = sorted({w for _, words in known for w in words})
@@ -89,25 +94,35 @@ def template_prefixes(docs: DataFrame, templates: tuple = TEMPLATES,
                   .groupBy("word").count().collect())
     found = []
     for label, words in known:
-        words = sorted(words, key=lambda w: (counts.get(w, 0), w))
+        width = ROOM * len(words)
+        words = sorted(set(words), key=lambda w: (counts.get(w, 0), w))
         least = math.ceil(containment * len(words) - 1e-9)
-        found += [(word, label, words, place, least)
+        found += [(word, label, words, place, least, width)
                   for place, word in enumerate(words[:len(words) - least + 1])]
     return found
 
 
-def match_templates(lines: DataFrame, prefixes: list[tuple]) -> DataFrame:
-    """Documents with matching ``lines`` (id, line): ``found`` labels and the best ``share``."""
+def match_templates(blocks: DataFrame, prefixes: list[tuple]) -> DataFrame:
+    """Documents with matching ``blocks``: ``found`` labels and the best ``share``.
+
+    A block (id, block, crosses) is a line, or a stretch that crosses lines and is searched for
+    runs of each template's width.
+    """
     rare = _any_of(sorted({p[0] for p in prefixes}))
-    table = lines.sparkSession.createDataFrame(
-        prefixes, "word string, label string, words array<string>, place int, least int")
-    candidates = (lines.select("id", spaced_words(F.col("line")).alias("line"))
-                  .select("id", "line", F.explode(F.array_distinct(F.regexp_extract_all(
-                      "line", F.lit(rare), F.lit(1)))).alias("word"))
+    table = blocks.sparkSession.createDataFrame(
+        prefixes, "word string, label string, words array<string>, place int, least int, width int")
+    candidates = (blocks.select("id", "crosses", spaced_words(F.col("block")).alias("block"))
+                  .select("id", "crosses", "block", F.explode(F.array_distinct(
+                      F.regexp_extract_all("block", F.lit(rare), F.lit(1)))).alias("word"))
                   .join(F.broadcast(table), "word")
-                  .where((count_spaces(F.col("line")) - 1 >= F.col("least"))
-                         & (F.size("words") - F.col("place") >= F.col("least"))))
-    shared = F.size(F.array_intersect("words", F.split(F.trim("line"), " ")))
+                  .where((count_spaces(F.col("block")) - 1 >= F.col("least"))
+                         & (F.size("words") - F.col("place") >= F.col("least")))
+                  .withColumn("held", F.split(F.trim("block"), " "))
+                  .where(F.size(F.array_intersect("words", "held")) >= F.col("least")))
+    runs = F.sequence(F.lit(1), F.greatest(F.size("held") - F.col("width"), F.lit(0)) + 1)
+    best = F.array_max(F.transform(runs, lambda i: F.size(
+        F.array_intersect("words", F.slice("held", i, F.col("width"))))))
+    shared = F.when(F.col("crosses"), best).otherwise(F.size(F.array_intersect("words", "held")))
     return (candidates.withColumn("shared", shared).where("shared >= least")
             .groupBy("id").agg(F.collect_set("label").alias("found"),
                                F.max(F.col("shared") / F.size("words")).alias("share")))
@@ -130,26 +145,32 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "id", F.split("text", _OTHER + "+").alias("parts"),
         F.when(F.col("text").rlike(_anywhere(phrases + rare)), F.col("text")).alias("marked"))
     ends = [F.when(F.element_at("parts", i) == "", 1).otherwise(0) for i in (1, -1)]
+    reach = max((p[-1] for p in prefixes), default=1)
+    stretches = F.transform(F.sequence(F.lit(1), F.size("parts"), F.lit(reach)),
+                            lambda i: F.array_join(F.slice("parts", i, 2 * reach), " "))
     n_words = F.greatest(F.size("parts") - ends[0] - ends[1], F.lit(0)).cast("long")
     phrase = _any_of(phrases)
     words = parts.select(
         "id", F.coalesce(n_words, F.lit(0)).alias("n_words"), F.lit(phrase).alias("phrase"),
         F.when(text.rlike(_anywhere(phrases)), spaced_words(text)).alias("words"),
-        F.filter(F.split(text, "\n"), lambda x: x.rlike(has_rare)).alias("lines"))
+        F.filter(F.split(text, "\n"), lambda x: x.rlike(has_rare)).alias("lines"),
+        F.when(F.contains(text, F.lit("\n")),
+               F.filter(stretches, lambda x: x.rlike(has_rare))).alias("stretches"))
     before_first = F.expr("left(words, regexp_instr(words, phrase) - 1)")
     before_last = F.regexp_extract("words", "(?s)^(.*)" + phrase, 1)
     base = F.array_compact(F.array(*[
         F.when(F.contains("words", F.lit(f" {p} ")), label) for p, label in PHRASES.items()]))
     none = F.array().cast("array<string>")
     measured = words.select(
-        "id", "n_words", "lines",
+        "id", "n_words", "lines", "stretches",
         F.coalesce(F.regexp_count("words", F.lit(phrase)), F.lit(0)).cast("long").alias("n_base"),
         (count_spaces(before_first) - 1).alias("first_word"),
         (count_spaces(before_last) - 1).alias("last_word"),
         F.when(F.col("words").isNull(), none).otherwise(base).alias("base")).checkpoint()
 
-    lines = measured.select("id", F.explode("lines").alias("line"))
-    matched = match_templates(lines, prefixes).withColumnRenamed("id", "match_id")
+    lines, crossing = (measured.select("id", F.explode(c).alias("block"), F.lit(x).alias("crosses"))
+                       for c, x in (("lines", False), ("stretches", True)))
+    matched = match_templates(lines.union(crossing), prefixes).withColumnRenamed("id", "match_id")
     joined = measured.join(matched, F.col("id").eqNullSafe(F.col("match_id")), "left")
     labels = F.array_distinct(F.concat("base", F.coalesce("found", none)))
     return joined.select(

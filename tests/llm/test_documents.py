@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -202,6 +203,18 @@ def test_license_scan(spark):
     assert [r.score for r in rows] == [0, 0, 1, 1, 0]
 
 
+def test_wrapped_license_notices(spark):
+    mit, bsd = (next(t for _, t in licenses.TEMPLATES if t.startswith(x)) for x in ("Perm", "Redis"))
+    other = sentence(random.Random(9), 130)
+    half = len(mit) // 2
+    texts = [f"{other}\n" + mit.replace("any person", "any\nperson") + f"\n{other}",
+             "\n".join(f" # {line}" for line in textwrap.wrap(bsd, 20)),
+             "<br>\n\n".join(textwrap.wrap(f"{other} {mit}", 30)),
+             f"{mit[:half]}\n{other}\n{mit[half:]}"]
+    rows = sorted(licenses.scan_licenses(table(spark, texts)).collect())
+    assert [(r.labels, r.score) for r in rows] == [("mit", 1), ("bsd", 1), ("mit", 1), ("", 0)]
+
+
 def test_models_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
