@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import blocks, codes_of, map_arrow, mixed
+from .words import blocks, codes_of, in_sample, map_arrow, mixed
 
 TRAINING_DOCUMENTS = 2_000
 TABLE_BITS = 17
@@ -172,7 +172,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     """Fit on about ``sample`` of the documents with a language, chosen by a hash of their id."""
     known = docs.where(docs[lang_col].isNotNull() & docs[text_col].isNotNull())
     share = min(1.0, sample / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000)) \
+    chosen = known.where(in_sample(id_col, share)) \
         .select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).limit(2 * sample)
     rows = sorted((r.lang, r.text) for r in chosen.collect())
     return fit([t for _, t in rows], [x for x, _ in rows])

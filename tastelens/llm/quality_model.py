@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import Runs, blocks, codes_of, map_arrow, mixed
+from .words import Runs, blocks, codes_of, in_sample, map_arrow, mixed
 
 TRAINING_DOCUMENTS = 6_000
 TABLE_BITS = 18
@@ -100,7 +100,7 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "quality",
     """Fit on about ``sample`` of the labelled rows, chosen by a hash of their id."""
     known = docs.where(docs[label_col].isNotNull())
     share = min(1.0, sample / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000)) \
+    chosen = known.where(in_sample(id_col, share)) \
         .select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                 F.col(label_col).cast("int").alias("label")).limit(2 * sample)
 

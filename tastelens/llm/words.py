@@ -11,7 +11,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLOCK_CHARS = 1 << 20
@@ -61,6 +62,15 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def in_sample(id_col: str, share: float) -> Column:
+    """Whether a row belongs to a sample of this share, by 63 bits of a hash of its id.
+
+    The hash is fine enough to choose a few thousand of many billions of rows.
+    """
+    most = min(int(share * 2 ** 63), 2 ** 63 - 1)
+    return F.shiftrightunsigned(F.xxhash64(id_col), 1) <= F.lit(most)
+
+
 def _power(kind: str, n: int) -> np.ndarray:
     """The first ``n`` powers of the hash base or of its inverse, modulo 2 ** 64."""
     if len(_powers.get(kind, ())) < n:

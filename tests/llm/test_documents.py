@@ -231,3 +231,10 @@ def test_models_on_held_out_documents(spark, data_root):
     good, bad = (scored.score[scored.quality == q].to_numpy() for q in (1, 0))
     assert (good[:, None] > bad[None, :]).mean() > 0.9
     assert quality_model.score_quality(table(spark, [None, ""]), quality).count() == 2
+
+
+def test_models_learn_from_a_tiny_share_of_the_documents(spark):
+    docs = spark.range(20_000_000).selectExpr("id AS doc_id", "'one two' AS text", "'en' AS lang",
+                                              "1 AS quality")
+    assert language.train(docs, sample=10).labels == ["en"]
+    assert quality_model.train(docs, sample=10).bias > 0
