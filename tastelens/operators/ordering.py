@@ -62,3 +62,23 @@ def global_rank(df: DataFrame, order_col: str, tiebreak: list[Column],
     ranked = running_sums(ones, order_col, ["_one"], tiebreak, descending, buckets,
                           prefix="_cum")
     return ranked.withColumnRenamed("_cum_one", name).drop("_one")
+
+
+def number_rows(df: DataFrame, name: str = "row_index") -> DataFrame:
+    """Add a row number from 0, without gaps, in the order that the rows have now.
+
+    After ``orderBy`` this is a rank over the whole table. Rows are counted per partition and
+    each partition goes on from the ones before it, so none of them is gathered in one task; only
+    one count per partition reaches the driver. The rows are checkpointed, which fixes their order.
+    """
+    place = "_place_" + name
+    df = df.withColumn(place, F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright(place, 33)  # the id holds the partition above its place there
+    sizes = {r["part"]: r["count"]
+             for r in df.groupBy(part.alias("part")).count().collect()}
+    before, total = [], 0
+    for i in range(max(sizes, default=0) + 1):
+        before.append(F.lit(total).cast("long"))
+        total += sizes.get(i, 0)
+    number = F.element_at(F.array(*before), part.cast("int") + 1) + F.col(place).bitwiseAND((1 << 33) - 1)
+    return df.withColumn(name, number).drop(place)
