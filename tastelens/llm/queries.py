@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import table_path
 from . import contamination, language, licenses, line_dedup, near_duplicates, packing, quality_model
+from . import periodic_runs, token_counts, whitening
 from . import quality_rules as rules
 
+TOKEN_LIMIT = 4096
+
 
 # A fixed quarter of the documents, which no model learns from.
 HELD_OUT = "crc32(cast(doc_id AS string)) % 4 = 2"
@@ -72,3 +75,32 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_model.score_quality(docs, model).select(
         "doc_id", F.expr(HELD_OUT).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 32 whitened components of every embedding, one row each."""
+    whitened = whitening.whiten(corpus_table(spark, folder, "embeddings"))
+    return (whitened.select("vec_id", "n", "deviation", "identity_error",
+                            F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "c"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation",
+                    "c.whitened", "c.explained", "identity_error"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of every document, and whether they exceed one window."""
+    counts = token_counts.count_tokens(corpus_table(spark, folder, "documents"),
+                                       token_counts.read_vocabulary("piece_bpe_32k.model"),
+                                       prefixes=False)
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """The runs of every document in short: how many, the strongest one, and checksums of the
+    list of runs and of the text without repeats."""
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period),
+                                                   F.lit("\n")))
+    return periodic_runs.collapse_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.*",
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
