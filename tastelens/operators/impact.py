@@ -95,11 +95,12 @@ def taste_by_month(scored: DataFrame, reviews: DataFrame) -> DataFrame:
     return monthly_counts(dated, count_name="taste_reviews", with_negative=False)
 
 
-def rating_impact(profile: DataFrame, scored: DataFrame) -> DataFrame:
+def rating_impact(profile: DataFrame, scored: DataFrame, all_hotels: bool = False) -> DataFrame:
     """Each hotel's site-wide mean and deviation before and after removing taste reviews.
 
     The floored mean histogram of each hotel with at least one taste review loses one
-    count per taste review at that review's star level (never going below zero).
+    count per taste review at that review's star level (never going below zero). With
+    ``all_hotels``, hotels without taste reviews appear too, unchanged.
     """
     sub = taste_reviews(scored).groupBy("hotel_name").agg(
         F.count(F.lit(1)).alias("taste_reviews"),
@@ -107,7 +108,8 @@ def rating_impact(profile: DataFrame, scored: DataFrame) -> DataFrame:
     old = {k: F.floor(F.col(STAR_COLUMNS[k])).cast("long") for k in STAR_COLUMNS}
     new = {k: F.greatest(old[k] - F.col(f"sub{k}"), F.lit(0)) for k in STAR_COLUMNS}
     m_old, m_new = histogram_moments(old), histogram_moments(new)
-    joined = sub.join(profile.select("hotel_name", *STAR_COLUMNS.values()), "hotel_name")
+    joined = sub.join(profile.select("hotel_name", *STAR_COLUMNS.values()), "hotel_name",
+                      "right" if all_hotels else "inner").na.fill(0, sub.columns[1:])
     return joined.select(
         "hotel_name", "taste_reviews",
         m_old["mu"].alias("old_mu"), m_old["sd"].alias("old_sd"),

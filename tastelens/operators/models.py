@@ -3,23 +3,17 @@
 Feature vectors are assembled by JVM transformers: the TF-IDF part comes from a
 ``CountVectorizerModel`` over the fixed vocabulary, scaled by the idf weights and
 L2-normalised, which reproduces the TF-IDF table exactly. Only model-sized values
-reach the driver: the vocabulary, the idf weights, landmark rows and coefficients.
+reach the driver: the vocabulary and the idf weights.
 
-MLlib has no kernel SVM, so the RBF kernel ``exp(-gamma·||x - y||²)`` is approximated
-with a Nyström feature map (Williams and Seeger 2001) over landmark rows, a linear
-SVM is fitted on the mapped features with ``regParam = 1 / (C·n)``, and its margins
-are turned into probabilities by logistic (Platt) calibration.
+The kernel SVM is in :mod:`tastelens.operators.kernel_svm`.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, Normalizer,
                                 VectorAssembler, VectorSlicer)
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -27,8 +21,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from .kernel_svm import KernelSVM, fit_kernel_svm
 from .text import extract_terms
 
 DENSE_FEATURES = ["nb_chars", "nb_words", "neg", "neu", "pos", "compound"]
@@ -192,99 +186,3 @@ def importances(model, space: FeatureSpace, spark) -> DataFrame:
     rows = [(i, space.names[i], float(imp[i]) if i < len(imp) else 0.0)
             for i in range(len(space.names))]
     return spark.createDataFrame(rows, "feature_index int, feature string, importance double")
-
-
-# --- kernel SVM ----------------------------------------------------------------
-
-LANDMARKS = 256
-ROWS_PER_FIT_PARTITION = 2000
-DENSE_DTYPE = "float64"
-
-
-@dataclass
-class NystromMap:
-    """Landmarks and the projection that maps a row to approximate RBF features."""
-    gamma: float
-    landmarks: np.ndarray          # m × d
-    projection: np.ndarray         # m × r
-
-    def transform(self, df: DataFrame, in_col: str = "features",
-                  out_col: str = "kernel_features") -> DataFrame:
-        gamma, lm, proj = self.gamma, self.landmarks, self.projection
-        lm_sq = (lm * lm).sum(axis=1)
-
-        @F.pandas_udf(T.ArrayType(T.DoubleType()))
-        def mapped(xs: pd.Series) -> pd.Series:
-            if len(xs) == 0:
-                return pd.Series([], dtype=object)
-            x = np.vstack([np.asarray(v, dtype=DENSE_DTYPE) for v in xs])
-            sq = (x * x).sum(axis=1)[:, None] + lm_sq[None, :] - 2.0 * (x @ lm.T)
-            k = np.exp(-gamma * np.maximum(sq, 0.0))
-            return pd.Series(list(k @ proj))
-
-        dense = df.withColumn("_x", vector_to_array(F.col(in_col)))
-        return dense.withColumn(out_col, array_to_vector(mapped(F.col("_x")))).drop("_x")
-
-
-def fit_nystrom(train: DataFrame, gamma: float, m: int = LANDMARKS, seed: int = SEED,
-                id_col: str = "review_id", in_col: str = "features") -> NystromMap:
-    """Pick ``m`` landmark rows by a seeded hash and build the Nyström projection."""
-    picked = (train.orderBy(F.xxhash64(F.lit(seed), F.col(id_col)), F.col(id_col)).limit(m)
-              .select(vector_to_array(F.col(in_col)).alias("x")).collect())
-    lm = np.array([r["x"] for r in picked], dtype=DENSE_DTYPE)
-    sq = (lm * lm).sum(axis=1)
-    kmm = np.exp(-gamma * np.maximum(sq[:, None] + sq[None, :] - 2.0 * lm @ lm.T, 0.0))
-    vals, vecs = np.linalg.eigh(kmm)
-    keep = vals > max(vals.max(), 1e-12) * 1e-10
-    proj = vecs[:, keep] / np.sqrt(vals[keep])[None, :]
-    return NystromMap(gamma, lm, proj)
-
-
-@dataclass
-class KernelSVM:
-    nystrom: NystromMap
-    svc: object
-    calibrator: object
-
-    def score(self, df: DataFrame) -> DataFrame:
-        """Add ``margin``, ``y_probability`` (calibrated, increasing in margin)."""
-        mapped = self.nystrom.transform(df)
-        with_margin = self.svc.transform(mapped).withColumn(
-            "margin", vector_to_array(F.col("rawPrediction"))[1]).drop(
-            "rawPrediction", "prediction")
-        cal_in = with_margin.withColumn("_m", array_to_vector(F.array(F.col("margin"))))
-        cal = self.calibrator.transform(cal_in)
-        return (cal.withColumn("y_probability", vector_to_array(F.col("probability"))[1])
-                .drop("_m", "rawPrediction", "probability", "prediction", "kernel_features"))
-
-    def save(self, path: str, spark) -> None:
-        self.svc.save(path + "/linear_svc")
-        self.calibrator.save(path + "/calibrator")
-        spark.createDataFrame(
-            [(float(self.nystrom.gamma), self.nystrom.landmarks.tolist(),
-              self.nystrom.projection.tolist())],
-            "gamma double, landmarks array<array<double>>, projection array<array<double>>",
-        ).write.mode("errorifexists").parquet(path + "/nystrom")
-
-
-def fit_kernel_svm(train: DataFrame, c: float = 5000.0, gamma: float = 1e-4,
-                   m: int = LANDMARKS, seed: int = SEED, max_iter: int = 200) -> KernelSVM:
-    """RBF-kernel SVM approximated on Nyström features, with Platt calibration."""
-    n = train.count()
-    # The training rows are a capped sample, and every solver iteration is one Spark
-    # job over them: a few partitions keep the per-iteration task overhead low.
-    train = train.coalesce(max(1, math.ceil(n / ROWS_PER_FIT_PARTITION)))
-    nys = fit_nystrom(train, gamma, m, seed)
-    mapped = nys.transform(train).cache()
-    svc = LinearSVC(featuresCol="kernel_features", labelCol="label",
-                    regParam=1.0 / (c * max(n, 1)), standardization=False, maxIter=max_iter,
-                    fitIntercept=True).fit(mapped)
-    margins = (svc.transform(mapped)
-               .withColumn("_m", array_to_vector(F.array(
-                   vector_to_array(F.col("rawPrediction"))[1])))
-               .select("_m", "label"))
-    calibrator = LogisticRegression(featuresCol="_m", labelCol="label", regParam=1e-4,
-                                    maxIter=100).fit(margins)
-    mapped.unpersist()
-    return KernelSVM(nys, svc, calibrator)
-

@@ -8,8 +8,6 @@ narrow map over every review.
 
 from __future__ import annotations
 
-import itertools
-import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -59,7 +57,7 @@ def model_data(spark: SparkSession, reviews: DataFrame,
     return ModelData(spark, reviews, labelled, features, vocab, models.feature_space(vocab))
 
 
-def _data(spark: SparkSession, base_dir: str) -> ModelData:
+def model_data_of(spark: SparkSession, base_dir: str) -> ModelData:
     return model_data(spark, review_table(spark, base_dir), word_tables(spark, base_dir))
 
 
@@ -70,6 +68,12 @@ def taste_sample(labelled: DataFrame, label: str = TASTE_LABEL,
     return sampling.balanced_sample(cohort, label, n).cache()
 
 
+def high_variance_sample(labelled: DataFrame) -> DataFrame:
+    """The balanced sample of reviews more than one star below their hotel's average."""
+    gap = (F.col("average_rating") - F.col("review_rating")) > 1
+    return taste_sample(labelled, TASTE_LABEL, n=5000, extra=gap)
+
+
 # --- sampling queries ---------------------------------------------------------
 
 def balanced_training_sample(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,7 +97,7 @@ def feature_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def univariate_feature_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    data = _data(spark, base_dir)
+    data = model_data_of(spark, base_dir)
     sample = taste_sample(data.labelled)
     rows = sample.join(data.features, "review_id").cache()
     weights = rows.select("review_id", F.explode("terms").alias("term", "tfidf"))
@@ -103,30 +107,30 @@ def univariate_feature_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- fitted models -------------------------------------------------------------
 
-def _split_vectors(data: ModelData, sample: DataFrame):
+def split_vectors(data: ModelData, sample: DataFrame):
     split = sampling.seeded_split(sample)
     rows = data.vectors(split.select("review_id", "label", "split")).cache()
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
-def _fit_taste_forest(data: ModelData, label: str = TASTE_LABEL, trees: int = 90):
-    train, test = _split_vectors(data, taste_sample(data.labelled, label))
+def fit_taste_forest(data: ModelData, label: str = TASTE_LABEL, trees: int = 90):
+    train, test = split_vectors(data, taste_sample(data.labelled, label))
     model = models.fit_forest_classifier(train, trees=trees, seed=sampling.SEED)
     return model, train, test
 
 
 def taste_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """90-tree forest on the taste label; held-out predictions; model saved."""
-    data = _data(spark, base_dir)
-    model, _, test = _fit_taste_forest(data)
+    data = model_data_of(spark, base_dir)
+    model, _, test = fit_taste_forest(data)
     model.save(new_output_path(spark, "taste_forest"))
     scored = models.class_one_probability(model.transform(test))
     return scored.select("review_id", "label", "y_predicted", "y_probability")
 
 
 def forest_feature_importance(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
-    data = _data(spark, base_dir)
-    model, _, _ = _fit_taste_forest(data)
+    data = model_data_of(spark, base_dir)
+    model, _, _ = fit_taste_forest(data)
     imp = models.importances(model, data.space, spark)
     top = imp.orderBy(F.col("importance").desc(), F.col("feature_index")).limit(k)
     order = Window.orderBy(F.col("importance").desc(), F.col("feature_index"))
@@ -135,8 +139,8 @@ def forest_feature_importance(spark: SparkSession, base_dir: str, k: int = 10) -
 
 
 def taste_forest_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
-    data = _data(spark, base_dir)
-    train, test = _split_vectors(data, taste_sample(data.labelled))
+    data = model_data_of(spark, base_dir)
+    train, test = split_vectors(data, taste_sample(data.labelled))
     model = models.fit_forest_regressor(train.withColumn("label", F.col("label").cast("double")),
                                         trees=250, seed=sampling.SEED)
     return model.transform(test).select(
@@ -149,8 +153,8 @@ SVM_C, SVM_GAMMA = 5000.0, 1e-4
 
 def taste_kernel_svm(spark: SparkSession, base_dir: str) -> DataFrame:
     """The final taste model on held-out rows; the fitted model is saved."""
-    data = _data(spark, base_dir)
-    train, test = _split_vectors(data, taste_sample(data.labelled))
+    data = model_data_of(spark, base_dir)
+    train, test = split_vectors(data, taste_sample(data.labelled))
     svm = models.fit_kernel_svm(train, SVM_C, SVM_GAMMA)
     svm.save(new_output_path(spark, "taste_svm"), spark)
     scored = svm.score(test)
@@ -159,81 +163,6 @@ def taste_kernel_svm(spark: SparkSession, base_dir: str) -> DataFrame:
                          "y_probability")
 
 
-def _accuracy(scored: DataFrame, pred) -> float:
-    return scored.select(F.avg((pred == F.col("label")).cast("double"))).first()[0] or 0.0
-
-
-def svm_grid_search(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
-    """Mean 5-fold accuracy of each (C, gamma); the best is refitted on all train rows."""
-    data = _data(spark, base_dir)
-    train, _ = _split_vectors(data, taste_sample(data.labelled))
-    train = sampling.stratified_folds(train, folds).cache()
-    results = []
-    for c, gamma in itertools.product((1000.0, 5000.0, 10000.0), (1e-3, 1e-4)):
-        accs = []
-        for f in range(folds):
-            fit = models.fit_kernel_svm(train.where(F.col("fold") != f), c, gamma)
-            scored = fit.score(train.where(F.col("fold") == f))
-            accs.append(_accuracy(scored, (F.col("margin") > 0).cast("int")))
-        results.append((c, gamma, float(sum(accs) / len(accs))))
-    ranked = sorted(results, key=lambda r: (-r[2], r[0], -r[1]))
-    best = ranked[0]
-    refit = models.fit_kernel_svm(train, best[0], best[1])
-    refit.save(new_output_path(spark, "svm_grid_best"), spark)
-    rows = [(c, g, a, i + 1, i == 0) for i, (c, g, a) in enumerate(ranked)]
-    return spark.createDataFrame(
-        rows, "c double, gamma double, mean_accuracy double, rank int, is_best boolean")
-
-
-FOREST_SPACE = {
-    "trees": [int(round(100 + i * 400 / 9)) for i in range(10)],
-    "max_depth": [1, 5, 10, 20, 30],
-    "min_leaf": [1, 2, 3, 4],
-    "bootstrap": [True, False],
-    "impurity": ["gini", "entropy"],
-    "feature_subset": ["sqrt", "auto"],
-}
-
-
-def sample_forest_candidates(n: int = 30, seed: int = sampling.SEED) -> list[dict]:
-    """``n`` distinct settings drawn from the forest search space with a fixed seed."""
-    keys = list(FOREST_SPACE)
-    grid = list(itertools.product(*(FOREST_SPACE[k] for k in keys)))
-    picks = random.Random(seed).sample(grid, n)
-    return [dict(zip(keys, p)) for p in picks]
-
-
-def forest_random_search(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
-    """Mean stratified-fold accuracy of 30 sampled forest settings; best refitted."""
-    data = _data(spark, base_dir)
-    train, _ = _split_vectors(data, taste_sample(data.labelled))
-    train = sampling.stratified_folds(train, folds).cache()
-    results = []
-    for cid, cand in enumerate(sample_forest_candidates()):
-        accs = []
-        for f in range(folds):
-            model = models.fit_forest_classifier(
-                train.where(F.col("fold") != f), trees=cand["trees"], seed=sampling.SEED,
-                max_depth=cand["max_depth"], min_leaf=cand["min_leaf"],
-                impurity=cand["impurity"], subset=cand["feature_subset"],
-                bootstrap=cand["bootstrap"])
-            pred = model.transform(train.where(F.col("fold") == f))
-            accs.append(_accuracy(pred, F.col("prediction").cast("int")))
-        results.append((cid, cand, float(sum(accs) / len(accs))))
-    ranked = sorted(results, key=lambda r: (-r[2], r[0]))
-    best = ranked[0][1]
-    models.fit_forest_classifier(
-        train, trees=best["trees"], seed=sampling.SEED, max_depth=best["max_depth"],
-        min_leaf=best["min_leaf"], impurity=best["impurity"], subset=best["feature_subset"],
-        bootstrap=best["bootstrap"]).save(new_output_path(spark, "forest_search_best"))
-    rank_of = {cid: i + 1 for i, (cid, _, _) in enumerate(ranked)}
-    rows = [(cid, c["trees"], c["max_depth"], c["min_leaf"], c["bootstrap"], c["impurity"],
-             c["feature_subset"], acc, rank_of[cid]) for cid, c, acc in results]
-    return spark.createDataFrame(
-        rows, "candidate_id int, trees int, max_depth int, min_leaf int, bootstrap boolean, "
-              "impurity string, feature_subset string, mean_accuracy double, rank int")
-
-
 FEATURE_COUNTS = [100, 1000, 2500, 3000, None]  # None keeps every feature
 TREE_COUNTS = [50, 100, 150, 200, 250, 300]
 
@@ -248,7 +177,7 @@ def feature_count_search(spark: SparkSession, base_dir: str, folds: int = 5,
     folds. A k at or above the feature count keeps every feature, so such settings
     share their fits. Fits of different folds run as concurrent Spark jobs.
     """
-    data = _data(spark, base_dir)
+    data = model_data_of(spark, base_dir)
     sample = sampling.stratified_folds(taste_sample(data.labelled), folds)
     rows = data.vectors(sample.select("review_id", "label", "fold")).cache()
     n_features = len(data.space.names)
@@ -312,7 +241,7 @@ def detect_taste(data: ModelData) -> tuple[DataFrame, models.KernelSVM]:
 
 def taste_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label, sample, split, fit the taste SVM and score every non-training review."""
-    data = _data(spark, base_dir)
+    data = model_data_of(spark, base_dir)
     scored, svm = detect_taste(data)
     out = new_output_path(spark, "taste_detection")
     svm.save(out + "/model", spark)
@@ -324,18 +253,16 @@ def taste_detection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def bad_review_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forest predicting a bad (below 3.1 stars) review from its text features alone."""
-    data = _data(spark, base_dir)
-    model, _, test = _fit_taste_forest(data, label=BAD_LABEL)
+    data = model_data_of(spark, base_dir)
+    model, _, test = fit_taste_forest(data, label=BAD_LABEL)
     scored = models.class_one_probability(model.transform(test))
     return scored.select("review_id", "label", "y_predicted", "y_probability")
 
 
 def high_variance_taste_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forest and SVM on reviews more than one star below their hotel's average."""
-    data = _data(spark, base_dir)
-    gap = (F.col("average_rating") - F.col("review_rating")) > 1
-    sample = taste_sample(data.labelled, TASTE_LABEL, n=5000, extra=gap)
-    train, test = _split_vectors(data, sample)
+    data = model_data_of(spark, base_dir)
+    train, test = split_vectors(data, high_variance_sample(data.labelled))
     forest = models.fit_forest_classifier(train, trees=90, seed=sampling.SEED)
     f_scored = models.class_one_probability(forest.transform(test)).select(
         F.lit("forest").alias("model"), "review_id", "label", "y_predicted", "y_probability")
