@@ -1,14 +1,10 @@
 """Review text features: tokens, cleaned text, lengths, lexicon sentiment, TF-IDF.
 
-Word tables (stop words, part-of-speech tags, lemmas, the sentiment lexicon) are
-looked up in one of two ways, chosen by their size:
-
-* **map lookup** (small tables, size checked first): the table is collected once,
-  like a model's vocabulary, and embedded in the plan as a literal map; every review
-  is then processed inside its own row with array functions. No shuffle, no Python.
-* **token join** (large tables): reviews are exploded into (review, position, token)
-  rows, joined to the table, and regrouped by review. Adaptive execution broadcasts
-  the table when it is small enough and shuffle-joins it otherwise.
+Word tables (stop words, part-of-speech tags, lemmas, the sentiment lexicon) may have any
+size. Reviews become rows of (review, position, token), which meet one table that says what
+each listed token turns into, and are put together again by review. Spark sends a small word
+table to all tasks and shuffles a large one. The rows stay partitioned by review from the
+first grouping on, so cleaning and scoring shuffle the tokens once.
 """
 
 from __future__ import annotations
@@ -16,12 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Tables with at most this many rows are embedded as a literal lookup map.
-MAP_LOOKUP_LIMIT = 20_000
-
 # ASCII punctuation stripped from token ends: Java's \p{Punct} is exactly
-# !"#$%&'()*+,-./:;<=>?@[\]^_`{|}~
-EDGE_PUNCT = r"^\p{Punct}+|\p{Punct}+$"
+# !"#$%&'()*+,-./:;<=>?@[\]^_`{|}~,
+# and \z, unlike $, does not match before a final line break.
+EDGE_PUNCT = r"^\p{Punct}+|\p{Punct}+\z"
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 # Sentiment rules: booster weight by distance 1, 2, 3 before a word; negation factor;
@@ -63,76 +57,33 @@ def word_class(tag: Column) -> Column:
             .when(tag.startswith("R"), "r").otherwise("n"))
 
 
-def _small_rows(table: DataFrame, key: Column, value: Column,
-                limit: int = MAP_LOOKUP_LIMIT):
-    """Distinct (key, value) rows of ``table`` if there are at most ``limit``, else None.
-
-    One bounded job both checks the size and fetches the rows.
-    """
-    rows = table.select(key.alias("k"), value.alias("v")).distinct().limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
-
-
-def _lookup_map(rows) -> Column:
-    """Rows of (k, v) as one literal map column."""
-    entries = {r["k"]: r["v"] for r in rows if r["k"] is not None}
-    if not entries:
-        return F.create_map()
-    keys = F.array(*[F.lit(k) for k in entries])
-    first = next(iter(entries.values()))
-    if hasattr(first, "asDict"):
-        vals = F.array(*[F.struct(*[F.lit(x).alias(n) for n, x in v.asDict().items()])
-                         for v in entries.values()])
-    else:
-        vals = F.array(*[F.lit(v) for v in entries.values()])
-    return F.map_from_arrays(keys, vals)
-
-
 # --- cleaning --------------------------------------------------------------
 
-def _word_table_rows(stop_words: DataFrame, tags: DataFrame, lemmas: DataFrame):
-    stops = _small_rows(stop_words, F.col("word"), F.lit(True))
-    tag_rows = _small_rows(tags, F.col("token"), F.col("tag"))
-    lemma_rows = _small_rows(lemmas, F.concat_ws("\u0001", "token", "word_class"),
-                             F.col("lemma"))
-    if stops is None or tag_rows is None or lemma_rows is None:
-        return None
-    return stops, tag_rows, lemma_rows
-
-
-def clean_tokens_by_map(tokens: Column, stop_rows, tag_rows, lemma_rows) -> Column:
-    """Cleaned token array of one review, using literal lookup maps."""
-    stops = _lookup_map(stop_rows)
-    tag_map = _lookup_map(tag_rows)
-    lemma_map = _lookup_map(lemma_rows)
-    kept = F.filter(tokens, lambda t: F.try_element_at(stops, t).isNull())
-    lemmatised = F.transform(kept, lambda t: F.coalesce(
-        F.try_element_at(lemma_map, F.concat_ws(
-            "\u0001", t, word_class(F.coalesce(F.try_element_at(tag_map, t), F.lit("NN"))))),
-        t))
-    return F.filter(lemmatised, lambda t: F.length(t) > 1)
-
-
-def clean_tokens_by_join(df: DataFrame, id_col: str, tokens_col: str,
-                         stop_words: DataFrame, tags: DataFrame,
-                         lemmas: DataFrame) -> DataFrame:
-    """(id, cleaned token array) through a token table joined to the word tables."""
-    toks = df.select(id_col, F.posexplode(tokens_col).alias("pos", "token"))
-    toks = toks.join(stop_words.select(F.col("word").alias("token")).distinct(),
-                     "token", "left_anti")
-    toks = toks.join(tags.select("token", "tag").dropDuplicates(["token"]), "token", "left")
-    toks = toks.withColumn("word_class", word_class(F.coalesce(F.col("tag"), F.lit("NN"))))
-    toks = toks.join(lemmas.select("token", "word_class", "lemma")
-                     .dropDuplicates(["token", "word_class"]),
-                     ["token", "word_class"], "left")
-    toks = toks.select(id_col, "pos", F.coalesce("lemma", "token").alias("w")).where(
-        F.length("w") > 1)
-    grouped = toks.groupBy(id_col).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "w"))).alias("_pw"))
-    cleaned = grouped.select(id_col, F.transform("_pw", lambda s: s["w"]).alias("_clean"))
-    return (df.select(id_col).join(cleaned, id_col, "left")
-            .select(id_col, F.coalesce("_clean", F.array().cast("array<string>"))
-                    .alias("clean_tokens")))
+def cleaning_table(stop_words: DataFrame, tags: DataFrame, lemmas: DataFrame) -> DataFrame:
+    """(token, clean) of every token that a word table changes; NULL if it is left out.
+
+    A token takes the lemma of its word class; tokens without a tag are nouns.
+    """
+    stops = stop_words.select(F.col("word").alias("token"), F.lit(True).alias("stop")).distinct()
+    classes = tags.groupBy("token").agg(F.first("tag").alias("tag"))
+    lemma = (lemmas.groupBy("token", "word_class").agg(F.first("lemma").alias("lemma"))
+             .join(classes, "token", "left")
+             .where(F.col("word_class") == word_class(F.coalesce("tag", F.lit("NN"))))
+             .select("token", "lemma"))
+    listed = stops.join(lemma, "token", "full_outer")
+    kept = F.col("stop").isNull() & (F.length("lemma") > 1)
+    return listed.select("token", F.when(kept, F.col("lemma")).alias("clean"))
+
+
+def _regrouped(rows: DataFrame, id_col: str, **values: Column) -> DataFrame:
+    """Per review, arrays of ``values`` in the order of ``pos``; rows with a NULL are left out."""
+    entry = F.struct("pos", *[v.alias(name) for name, v in values.items()])
+    present = F.col("pos").isNotNull()
+    for value in values.values():
+        present = present & value.isNotNull()
+    grouped = rows.groupBy(id_col).agg(
+        F.array_sort(F.collect_list(F.when(present, entry))).alias("_entries"))
+    return grouped.select(id_col, *[F.col("_entries")[name].alias(name) for name in values])
 
 
 def with_tokens(reviews: DataFrame) -> DataFrame:
@@ -143,15 +94,14 @@ def with_tokens(reviews: DataFrame) -> DataFrame:
 
 def with_clean_text(reviews: DataFrame, stop_words: DataFrame, tags: DataFrame,
                     lemmas: DataFrame, id_col: str = "review_id") -> DataFrame:
-    """Add ``review``, ``tokens`` and ``review_clean`` to every review."""
+    """Add ``review``, ``tokens`` and ``review_clean`` to every review; ids must be unique."""
     tokenised = with_tokens(reviews)
-    small = _word_table_rows(stop_words, tags, lemmas)
-    if small is not None:
-        cleaned = clean_tokens_by_map(F.col("tokens"), *small)
-        return tokenised.withColumn("review_clean", F.array_join(cleaned, " "))
-    cleaned = clean_tokens_by_join(tokenised, id_col, "tokens", stop_words, tags, lemmas)
-    return tokenised.join(cleaned, id_col, "left").withColumn(
-        "review_clean", F.array_join("clean_tokens", " ")).drop("clean_tokens")
+    rows = tokenised.select(id_col, F.posexplode_outer("tokens").alias("pos", "token"))
+    changed = cleaning_table(stop_words, tags, lemmas).withColumn("listed", F.lit(True))
+    word = F.when(F.col("listed"), F.col("clean")).when(F.length("token") > 1, F.col("token"))
+    cleaned = _regrouped(rows.join(changed, "token", "left"), id_col, word=word)
+    return tokenised.join(
+        cleaned.select(id_col, F.array_join("word", " ").alias("review_clean")), id_col)
 
 
 def length_features(df: DataFrame) -> DataFrame:
@@ -239,49 +189,18 @@ def _sentiment_scores(valences: Column) -> Column:
     return sums
 
 
-def sentiment_by_map(df: DataFrame, words: Column, lexicon_rows) -> DataFrame:
-    """Add a ``sentiment`` struct per row from its word array, using a lexicon map."""
-    lex = _lookup_map(lexicon_rows)
-    with_entries = df.withColumn("_e", F.transform(words, lambda w: F.try_element_at(lex, w)))
-    split = with_entries.withColumns({
-        "_vals": F.transform("_e", lambda e: F.coalesce(e["valence"], F.lit(0.0))),
-        "_kinds": F.transform("_e", lambda e: F.coalesce(e["kind"], F.lit("none"))),
-    })
-    scored = _score_tokens(split, "_vals", "_kinds")
-    return scored.withColumn("sentiment", _sentiment_scores(F.col("_val"))).drop(
-        "_e", "_vals", "_kinds", "_val")
-
-
-def sentiment_by_join(df: DataFrame, id_col: str, words_col: str,
-                      lexicon: DataFrame) -> DataFrame:
-    """(id, sentiment struct) through a token table joined to the lexicon."""
-    toks = df.select(id_col, F.posexplode(words_col).alias("pos", "word"))
-    toks = toks.join(lexicon.select("word", "valence", "kind").dropDuplicates(["word"]),
-                     "word", "left")
-    grouped = toks.groupBy(id_col).agg(F.array_sort(F.collect_list(
-        F.struct("pos", F.coalesce("valence", F.lit(0.0)).alias("v"),
-                 F.coalesce("kind", F.lit("none")).alias("k")))).alias("_t"))
-    split = grouped.select(id_col, F.transform("_t", lambda s: s["v"]).alias("_vals"),
-                           F.transform("_t", lambda s: s["k"]).alias("_kinds"))
-    scored = _score_tokens(split, "_vals", "_kinds").select(
-        id_col, _sentiment_scores(F.col("_val")).alias("_s"))
-    empty = _sentiment_scores(F.array().cast("array<double>"))
-    return (df.select(id_col).join(scored, id_col, "left")
-            .select(id_col, F.coalesce("_s", empty).alias("sentiment")))
-
-
 def with_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "review_clean",
                    id_col: str = "review_id") -> DataFrame:
-    """Add ``neg``, ``neu``, ``pos`` and ``compound`` of ``text_col``."""
-    words = split_words(F.col(text_col))
-    lexicon_rows = _small_rows(lexicon, F.col("word"), F.struct("valence", "kind"))
-    if lexicon_rows is not None:
-        out = sentiment_by_map(df, words, lexicon_rows)
-    else:
-        scored = sentiment_by_join(df.withColumn("_words", words), id_col, "_words", lexicon)
-        out = df.join(scored, id_col, "left")
-    return out.select(*df.columns, "sentiment.neg", "sentiment.neu", "sentiment.pos",
-                      "sentiment.compound")
+    """Add ``neg``, ``neu``, ``pos`` and ``compound`` of ``text_col``; ids must be unique."""
+    rows = df.select(id_col, F.posexplode_outer(split_words(F.col(text_col))).alias("pos", "word"))
+    entries = lexicon.groupBy("word").agg(F.first(F.struct("valence", "kind")).alias("e"))
+    split = _regrouped(rows.join(entries, "word", "left"), id_col,
+                       _vals=F.coalesce("e.valence", F.lit(0.0)),
+                       _kinds=F.coalesce("e.kind", F.lit("none")))
+    scored = _score_tokens(split, "_vals", "_kinds").select(
+        id_col, _sentiment_scores(F.col("_val")).alias("_sentiment"))
+    return df.join(scored, id_col).select(
+        *df.columns, *[f"_sentiment.{c}" for c in ("neg", "neu", "pos", "compound")])
 
 
 # --- term statistics ----------------------------------------------------------

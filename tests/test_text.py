@@ -35,15 +35,27 @@ def test_tokens_split_on_space_only_and_strip_edge_punctuation(spark):
     assert got[3] == ("", [])
 
 
-@pytest.mark.parametrize("by_join", [False, True])
-def test_clean_text_map_and_join_paths_agree(spark, monkeypatch, by_join):
-    if by_join:
-        monkeypatch.setattr(text, "MAP_LOOKUP_LIMIT", 0)
+def _with_unused_rows(spark, table, unused):
+    """The table with so many more rows, which no text uses."""
+    more = spark.range(unused).select(*[
+        F.concat(F.lit("unused"), "id").alias(c) if i == 0 else F.lit(table.first()[c]).alias(c)
+        for i, c in enumerate(table.columns)])
+    return table.unionByName(more)
+
+
+@pytest.mark.parametrize("unused", [0, 30_000])
+def test_clean_text_with_small_and_large_word_tables(spark, unused):
     df = _reviews(spark, [(1, None, "The rooms were NOT clean!!"),
-                          (2, "A", "x we stayed stayed"), (3, None, "")])
+                          (2, "A", "x we stayed stayed"), (3, None, ""), (4, None, None)])
+    tables = [_with_unused_rows(spark, t, unused) for t in _words(spark)]
     out = {r["review_id"]: r["review_clean"]
-           for r in text.with_clean_text(df, *_words(spark)).collect()}
-    assert out == {1: "room clean", 2: "we stay stay", 3: ""}
+           for r in text.with_clean_text(df, *tables).collect()}
+    assert out == {1: "room clean", 2: "we stay stay", 3: "", 4: ""}
+
+
+def test_punctuation_before_a_final_line_break_is_not_at_the_end(spark):
+    df = _reviews(spark, [(1, None, "too. far too.\n")])
+    assert text.with_tokens(df).first()["tokens"] == ["too", "far", "too.\n"]
 
 
 def test_length_features_of_empty_cleaned_text(spark):
@@ -102,11 +114,9 @@ TEXTS = ["small room", "very great stay but not great breakfast", "", "bad bad v
          "nothing here", "not very bad but great not great very"]
 
 
-@pytest.mark.parametrize("by_join", [False, True])
-def test_sentiment_matches_per_token_reference(spark, monkeypatch, by_join):
-    if by_join:
-        monkeypatch.setattr(text, "MAP_LOOKUP_LIMIT", 0)
-    lex_df = _lexicon(spark)
+@pytest.mark.parametrize("unused", [0, 30_000])
+def test_sentiment_matches_per_token_reference(spark, unused):
+    lex_df = _with_unused_rows(spark, _lexicon(spark), unused)
     lex = {r["word"]: (r["valence"], r["kind"]) for r in lex_df.collect()}
     df = spark.createDataFrame(list(enumerate(TEXTS)), "review_id long, review_clean string")
     got = {r["review_id"]: (r["neg"], r["neu"], r["pos"], r["compound"])
