@@ -19,10 +19,11 @@ from pyspark.ml.feature import (CountVectorizerModel, ElementwiseProduct, Normal
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .kernel_svm import KernelSVM, fit_kernel_svm
+from .ordering import number_rows
 from .text import extract_terms
 
 DENSE_FEATURES = ["nb_chars", "nb_words", "neg", "neu", "pos", "compound"]
@@ -40,10 +41,6 @@ class FeatureSpace:
     def names(self) -> list[str]:
         return DENSE_FEATURES + EMBED_FEATURES + ["word_" + t for t in self.vocabulary]
 
-    def sources(self) -> list[str]:
-        return (["length"] * 2 + ["sentiment"] * 4 + ["embedding"] * 5
-                + ["tfidf"] * len(self.vocabulary))
-
     def pipeline(self) -> PipelineModel:
         """Fitted transformers from a features row (see :func:`feature_inputs`) to a vector."""
         stages = [
@@ -73,12 +70,22 @@ def feature_space(vocabulary: DataFrame) -> FeatureSpace:
     return FeatureSpace([r["term"] for r in rows], [float(r["idf"]) for r in rows])
 
 
-def feature_catalog(space: FeatureSpace, spark) -> DataFrame:
-    rows = list(zip(range(len(space.names)), space.names, space.sources()))
-    return spark.createDataFrame(rows, "feature_index int, feature string, source string")
+def feature_catalog(vocabulary: DataFrame) -> DataFrame:
+    """(feature_index, feature, source) of every model feature.
+
+    Terms are numbered in binary order by partition counts, so the vocabulary may have any size.
+    """
+    sources = ["length"] * 2 + ["sentiment"] * 4 + ["embedding"] * 5
+    fixed = vocabulary.sparkSession.createDataFrame(
+        list(zip(range(len(sources)), DENSE_FEATURES + EMBED_FEATURES, sources)),
+        "feature_index int, feature string, source string")
+    terms = number_rows(vocabulary.select("term").orderBy("term"), "place")
+    return fixed.unionByName(terms.select(
+        (F.col("place") + len(sources)).cast("int").alias("feature_index"),
+        F.concat(F.lit("word_"), "term").alias("feature"), F.lit("tfidf").alias("source")))
 
 
-def univariate_f_scores(rows: DataFrame, tfidf: DataFrame, space: FeatureSpace,
+def univariate_f_scores(rows: DataFrame, tfidf: DataFrame, catalog: DataFrame,
                         label: str = "label", id_col: str = "review_id") -> DataFrame:
     """F = r²/(1 - r²)·(n - 2) of every non-embedding feature against the label.
 
@@ -94,10 +101,8 @@ def univariate_f_scores(rows: DataFrame, tfidf: DataFrame, space: FeatureSpace,
     dense_sums = dense.groupBy("feature_index").agg(
         F.sum("x").alias("sx"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"))
-    offset = len(DENSE_FEATURES) + len(EMBED_FEATURES)
-    spark = rows.sparkSession
-    vocab = spark.createDataFrame([(t, offset + i) for i, t in enumerate(space.vocabulary)],
-                                  "term string, feature_index int")
+    vocab = catalog.where("source = 'tfidf'").select(
+        F.expr("substr(feature, 6)").alias("term"), "feature_index")
     sparse = (tfidf.join(rows.select(id_col, y.alias("y")), id_col)
               .groupBy("term").agg(F.sum("tfidf").alias("sx"),
                                    F.sum(F.col("tfidf") * F.col("tfidf")).alias("sxx"),
@@ -111,14 +116,14 @@ def univariate_f_scores(rows: DataFrame, tfidf: DataFrame, space: FeatureSpace,
     var_y = n * syy - sy * sy
     r2 = F.when((var_x > 1e-12 * n * n) & (var_y > 0), cov * cov / (var_x * var_y))
     f = F.when(r2 < 1, r2 / (1 - r2) * (n - 2))
-    names = spark.createDataFrame(list(enumerate(space.names)), "feature_index int, feature string")
-    return sums.select("feature_index", f.alias("f_score")).join(names, "feature_index")
+    return sums.select("feature_index", f.alias("f_score")).join(
+        catalog.select("feature_index", "feature"), "feature_index")
 
 
 def rank_features(scores: DataFrame) -> DataFrame:
     """Rank by F descending (constant features last), ties by feature index."""
-    order = Window.orderBy(F.col("f_score").desc_nulls_last(), F.col("feature_index"))
-    return scores.withColumn("rank", F.row_number().over(order).cast("int"))
+    ordered = scores.orderBy(F.col("f_score").desc_nulls_last(), "feature_index")
+    return number_rows(ordered, "rank").withColumn("rank", (F.col("rank") + 1).cast("int"))
 
 
 # --- forests -----------------------------------------------------------------

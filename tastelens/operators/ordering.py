@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 DEFAULT_BUCKETS = 64
 
 
@@ -71,6 +73,7 @@ def number_rows(df: DataFrame, name: str = "row_index") -> DataFrame:
     each partition goes on from the ones before it, so none of them is gathered in one task; only
     one count per partition reaches the driver. The rows are checkpointed, which fixes their order.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     place = "_place_" + name
     df = df.withColumn(place, F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(place, 33)  # the id holds the partition above its place there

@@ -36,6 +36,12 @@ class ModelData:
     features: DataFrame
     vocabulary: DataFrame
     space: models.FeatureSpace
+    folder: str  # of the stored features, vocabulary and embedding model
+
+    @property
+    def catalog(self) -> DataFrame:
+        """Names and numbers of the features, in the order of their vectors."""
+        return models.feature_catalog(self.vocabulary)
 
     def vectors(self, ids: DataFrame) -> DataFrame:
         """Feature vectors (and the labelled columns) of the reviews in ``ids``."""
@@ -53,8 +59,8 @@ def model_data(spark: SparkSession, reviews: DataFrame,
     out = new_output_path(spark, "labelled")
     write_parquet(labels.label_reviews(reviews), out)
     labelled = spark.read.parquet(out)
-    features, vocab = save_features(spark, reviews, words)
-    return ModelData(spark, reviews, labelled, features, vocab, models.feature_space(vocab))
+    features, vocab, folder = save_features(spark, reviews, words)
+    return ModelData(spark, reviews, labelled, features, vocab, models.feature_space(vocab), folder)
 
 
 def model_data_of(spark: SparkSession, base_dir: str) -> ModelData:
@@ -92,8 +98,7 @@ def scoring_subset(spark: SparkSession, base_dir: str) -> DataFrame:
 def feature_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Names and positions of the model features."""
     cleaned = clean_reviews(review_table(spark, base_dir), word_tables(spark, base_dir))
-    space = models.feature_space(term_vocabulary(cleaned.select("review_id", "review_clean")))
-    return models.feature_catalog(space, spark)
+    return models.feature_catalog(term_vocabulary(cleaned.select("review_id", "review_clean")))
 
 
 def univariate_feature_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,7 +106,7 @@ def univariate_feature_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     sample = taste_sample(data.labelled)
     rows = sample.join(data.features, "review_id").cache()
     weights = rows.select("review_id", F.explode("terms").alias("term", "tfidf"))
-    scores = models.univariate_f_scores(rows, weights, data.space)
+    scores = models.univariate_f_scores(rows, weights, data.catalog)
     return models.rank_features(scores).select("feature", "f_score", "rank")
 
 
@@ -180,7 +185,7 @@ def feature_count_search(spark: SparkSession, base_dir: str, folds: int = 5,
     data = model_data_of(spark, base_dir)
     sample = sampling.stratified_folds(taste_sample(data.labelled), folds)
     rows = data.vectors(sample.select("review_id", "label", "fold")).cache()
-    n_features = len(data.space.names)
+    n_features, catalog = len(data.space.names), data.catalog
 
     def effective(k):
         return n_features if k is None else min(k, n_features)
@@ -189,7 +194,7 @@ def feature_count_search(spark: SparkSession, base_dir: str, folds: int = 5,
         train = rows.where(F.col("fold") != f)
         test = rows.where(F.col("fold") == f)
         weights = train.select("review_id", F.explode("terms").alias("term", "tfidf"))
-        ranked = models.rank_features(models.univariate_f_scores(train, weights, data.space))
+        ranked = models.rank_features(models.univariate_f_scores(train, weights, catalog))
         order = [r["feature_index"] for r in
                  ranked.orderBy("rank").select("feature_index").collect()]
         out = {}

@@ -72,7 +72,8 @@ def score_candidates(space: SearchSpace, candidates: list[dict]) -> list[float]:
         scores = score_forests(rows, [tree_growth.ForestSettings(**s) for s in settings],
                                space.model == "regressor")
     rows.unpersist()
-    return scores
+    # Equal candidates must tie, in whatever order their scores were summed up.
+    return [round(score, 12) for score in scores]
 
 
 def refit(space: SearchSpace, candidate: dict):

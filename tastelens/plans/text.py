@@ -157,8 +157,9 @@ FEATURE_COLUMNS = ["review_id", "review", "review_clean", "nb_chars", "nb_words"
 
 
 def save_features(spark: SparkSession, reviews: DataFrame,
-                  words: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Featurize, save features, vocabulary and text model; return the stored tables."""
+                  words: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, str]:
+    """Featurize, save features, vocabulary and text model; return the stored tables and their
+    folder."""
     features, vocab, model = featurize_reviews(reviews, words)
     out = new_output_path(spark, "features")
     write_parquet(features.select(*FEATURE_COLUMNS), out + "/features")
@@ -166,12 +167,12 @@ def save_features(spark: SparkSession, reviews: DataFrame,
     model.save(out + "/embedding_model")
     spark.createDataFrame([(json.dumps({"min_df": MIN_DF}),)], "value string") \
         .coalesce(1).write.mode("errorifexists").text(out + "/params")
-    return spark.read.parquet(out + "/features"), spark.read.parquet(out + "/vocabulary")
+    return spark.read.parquet(out + "/features"), spark.read.parquet(out + "/vocabulary"), out
 
 
 def review_featurize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build and save the features table, its vocabulary and the fitted text model."""
-    features, _ = save_features(spark, review_table(spark, base_dir),
+    features, _, _ = save_features(spark, review_table(spark, base_dir),
                                 word_tables(spark, base_dir))
     return features
 

@@ -68,7 +68,7 @@ def star_counts(rows: DataFrame) -> DataFrame:
         *[F.count_if(F.col("review_rating") == k).alias(f"s{k}") for k in STAR_LEVELS])
 
 
-def _complete_snapshots(spark: SparkSession, table: str, batch: str = "*") -> list[str]:
+def complete_snapshots(spark: SparkSession, table: str, batch: str = "*") -> list[str]:
     """Folders of snapshots that were written to their end, oldest batch first."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
         f"{table}/batch={batch}/try=*/_SUCCESS")
@@ -87,7 +87,7 @@ def star_count_stream(rows: DataFrame, table: str, checkpoint: str,
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         name = f"{batch_id:012d}"
-        if not _complete_snapshots(spark, table, name):
+        if not complete_snapshots(spark, table, name):
             batch.write.parquet(f"{table}/batch={name}/try={uuid.uuid4().hex}")
 
     writer = (star_counts(rows).writeStream.outputMode("complete")
@@ -98,4 +98,4 @@ def star_count_stream(rows: DataFrame, table: str, checkpoint: str,
 
 def latest_counts(spark: SparkSession, table: str) -> DataFrame:
     """The most recent published snapshot of the star counts."""
-    return spark.read.parquet(_complete_snapshots(spark, table)[-1])
+    return spark.read.parquet(complete_snapshots(spark, table)[-1])

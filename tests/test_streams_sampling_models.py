@@ -142,9 +142,9 @@ def test_f_scores_match_pearson(spark):
                                      "compound double")
     tfidf = spark.createDataFrame([(i, "aa", 1.0) for i in range(0, 50, 2)],
                                   "review_id long, term string, tfidf double")
-    space = models.FeatureSpace(["aa", "zz"], [1.0, 1.0])
+    catalog = models.feature_catalog(spark.createDataFrame([("zz",), ("aa",)], "term string"))
     scores = {r["feature"]: r["f_score"] for r in
-              models.univariate_f_scores(df, tfidf, space).collect()}
+              models.univariate_f_scores(df, tfidf, catalog).collect()}
     import numpy as np
     y = np.array([r[1] for r in rows], dtype=float)
     x = np.array([r[2] for r in rows])
