@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +12,11 @@ from ..operators import evaluate, hotels, impact, models
 from ..session import new_output_path
 from ..sources.tables import write_parquet
 from . import impact as reports
-from .models import (SVM_C, SVM_GAMMA, fit_taste_forest, model_data_of, taste_detection)
+from .models import SVM_C, SVM_GAMMA, fit_taste_forest, model_data_of, taste_detection
 from .reviews import review_table
 
+DETAILS_AT_A_TIME = 8
+
 
 def model_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predictions of the taste forest and the taste machine for their training and test rows."""
@@ -37,12 +42,15 @@ def taste_model_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = spark.read.parquet(out + "/predictions")
     details = {"confusion": evaluate.confusion_counts, "classes": evaluate.classification_report,
                "roc": evaluate.roc_points, "precision_recall": evaluate.precision_recall_points}
-    areas = []
-    for model in ("forest", "svm"):
-        for split in ("train", "test"):
-            rows = stored.where((F.col("model") == model) & (F.col("split") == split))
-            for name, operator in details.items():
-                write_parquet(operator(rows), f"{out}/{name}/model={model}/split={split}")
+
+    def write_detail(model: str, split: str, name: str) -> None:
+        rows = stored.where((F.col("model") == model) & (F.col("split") == split))
+        write_parquet(details[name](rows), f"{out}/{name}/model={model}/split={split}")
+
+    # Each detail takes several small jobs; side by side they keep the cluster busy.
+    with ThreadPoolExecutor(DETAILS_AT_A_TIME) as pool:
+        list(pool.map(lambda detail: write_detail(*detail),
+                      itertools.product(("forest", "svm"), ("train", "test"), details)))
     tables = {name: spark.read.parquet(f"{out}/{name}") for name in details}
     areas = (tables["roc"].groupBy("model", "split").agg(F.first("auc").alias("roc_auc"))
              .join(tables["precision_recall"].groupBy("model", "split").agg(

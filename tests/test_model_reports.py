@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
+from tastelens.operators import evaluate
 from tastelens.plans import evaluation
 from tastelens.plans.models import SCORED_COLUMNS
 
@@ -54,3 +56,28 @@ def test_all_reports_come_from_one_scored_table(spark, monkeypatch):
     assert a.uplift == pytest.approx(5 - 8 / 3)
     assert b.new_mu == b.old_mu and b.diff_to_old == 0 and b.taste_reviews == 0
     assert c.scored_reviews == 0 and c.uplift is None and c.new_mu == c.old_mu
+
+
+def test_distributions_of_features_among_errors(spark):
+    rows = [(i, i % 2, (i * 7 % 5) // 3, float(i * i % 11) if i % 4 else None, 2.0) for i in range(40)]
+    pred = spark.createDataFrame(rows, "id long, label int, y_predicted int, a double, b double")
+    found = {(r["cohort"], r["feature"], r["bucket"]): r for r in evaluate.error_feature_distributions(
+        pred, {"a": F.col("a"), "b": F.col("b"), "c": F.lit(None)}).collect()}
+    assert len(found) == 4 * 3 * 20
+    wrong = [r[3] for r in rows if r[1] != r[2] and r[3] is not None]
+    every = [r[3] for r in rows if r[3] is not None]
+    lo, hi, n = min(every), max(every), len(wrong)
+    mean = sum(wrong) / n
+    h = math.sqrt(sum((x - mean) ** 2 for x in wrong) / (n - 1)) * n ** -0.2
+    for bucket in range(1, 21):
+        row = found["wrong", "a", bucket]
+        inside = sum(min(20, 1 + math.floor(20 * (x - lo) / (hi - lo))) == bucket for x in wrong)
+        middle = lo + (bucket - 0.5) * (hi - lo) / 20
+        density = sum(math.exp(-0.5 * ((middle - x) / h) ** 2) for x in wrong) / (
+            n * h * math.sqrt(2 * math.pi))
+        assert (row.reviews, row.share) == (inside, pytest.approx(inside / n))
+        assert row.density == pytest.approx(density) and row.mean_value == pytest.approx(mean)
+        assert row.upper == pytest.approx(lo + bucket * (hi - lo) / 20)
+    # Equal values share the first bucket and have no density; a feature may have no values.
+    assert found["all", "b", 1].reviews == 40 and found["all", "b", 1].density is None
+    assert found["all", "c", 1].reviews == 0 and found["all", "c", 1].share is None
