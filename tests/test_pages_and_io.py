@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastelens.plans import ingest
 from tastelens.session import new_output_path
@@ -157,3 +158,10 @@ def test_stage_stores_each_result_in_a_fresh_folder(spark):
     assert first.inputFiles() and set(first.inputFiles()).isdisjoint(second.inputFiles())
     assert sorted(first.collect(), key=lambda r: r["k"]) == \
         sorted(df.collect(), key=lambda r: r["k"])
+
+
+def test_character_references_are_decoded_once(spark):
+    cases = {"caf&eacute; it&#8217;s &#x1F600;&Uuml;": "café it’s 😀Ü", "&amp;eacute; &lt;b&gt;": "&eacute; <b>",
+             "R&D & co &unknown; &#0; &": "R&D & co &unknown; &#0; &", "plain": "plain", "": "", None: None}
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert [r[0] for r in df.select(P.decode_entities(F.col("t"))).collect()] == list(cases.values())
