@@ -7,10 +7,18 @@ match, not just to equal sets of words. Documents that share one of several sket
 candidates; an alignment within a band decides. The band is what the threshold leaves room
 for. The similarity is the number of aligned runs over the number of all distinct ones.
 
-Copies of a text count once. Among documents that share a sketch, not all pairs are compared:
-each round compares a few leading documents with the others, leaving out pairs that are
-already linked through others, and rounds go on until no unlinked pair is left. A group of
-thousands of copies is thus linked by its first leaders, and no link is lost.
+Copies of a text count once. Among documents that share a sketch, not all pairs are compared,
+and none that are already linked through others:
+
+1. The first document of each sketch is compared with the others.
+2. Where that leaves documents apart, the one whose runs are the most common among all such
+   documents is compared with the others. It is close to what a group was copied from.
+3. Documents that are still apart differ from the group's common text in many runs. Two of them
+   can only be similar enough if they share one of their rarest runs, so they are joined on
+   those, within the bounds that lengths and places in the order of rarity set.
+
+Work thus grows with the size of a group and not with its square, and no candidate is lost.
+Before the alignment, pairs are left out whose parities of runs prove them to be too different.
 
 Null texts and texts without words are alone in their group. Texts under five words are one
 run, so they match only equal ones. Rows with equal ids count as one document. Ties go to the
@@ -24,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components, stored
@@ -35,18 +43,11 @@ SIMILARITY = 0.8
 #: Sketches a document, and runs in each. At the threshold, 0.8 ** 3 = 0.51 of pairs share a
 #: given sketch and all but one in 5,000 share at least one of twelve.
 SKETCHES, SKETCH_RUNS = 12, 3
-#: One-bit hashes of a document, in words of 64 bits. A bit differs with probability 0.1 at the
-#: threshold; pairs beyond the mean by 4.5 standard deviations are not aligned.
-BIT_WORDS = 8
-DEVIATIONS = 4.5
-#: In each round, so many times more leading documents are compared than in all before it.
-GROWTH = 16
+#: Parities of a document's runs, in words of 64 bits.
+PARITY_WORDS = 16
 
 _FACTORS = mixed(np.arange(1, 65, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
-_BIT_FACTORS = (mixed(np.arange(1000, 1000 + 64 * BIT_WORDS, dtype=np.uint64) * _FACTORS[5])
-                >> np.uint64(32)).astype(np.uint32).reshape(BIT_WORDS, 64) | np.uint32(1)
-
 
 def labelled_runs(words: np.ndarray) -> np.ndarray:
     """Hashes of the runs of five words, each with the number of equal ones before it."""
@@ -77,18 +78,15 @@ def order_sketches(runs: np.ndarray) -> np.ndarray:
     return total
 
 
-def minimum_bits(runs: np.ndarray) -> np.ndarray:
-    """One bit of the smallest hash of all runs, for each of many hash functions."""
-    short = (runs >> np.uint64(32)).astype(np.uint32)
-    least = []
-    for factors in _BIT_FACTORS:  # 64 functions at a time, so a long text needs little memory
-        ranks = short[None, :] * factors[:, None]
-        ranks ^= ranks >> np.uint32(15)
-        ranks *= np.uint32(0x846CA68B)
-        ranks ^= ranks >> np.uint32(16)
-        least.append(ranks.min(axis=1))
-    bits = (np.array(least) * np.uint32(0x9E3779B1) >> np.uint32(31)).astype(np.uint8)
-    return np.packbits(bits, axis=1).view(np.int64).ravel()
+def parities(runs: np.ndarray) -> np.ndarray:
+    """For each slot that runs are dealt to by hash, whether it got an odd number of them.
+
+    A run that only one of two texts has changes one parity, so texts differ in at least as
+    many runs as parities.
+    """
+    slots = (runs >> np.uint64(32)).astype(np.int64) % (64 * PARITY_WORDS)
+    odd = np.bincount(slots, minlength=64 * PARITY_WORDS).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
 
 
 def alignment(a: np.ndarray, b: np.ndarray, threshold: float = SIMILARITY) -> float:
@@ -139,30 +137,90 @@ def own_hash(words: np.ndarray) -> np.int64:
 
 
 def _aligned_parts(docs: DataFrame) -> DataFrame:
-    """The labelled runs of each document, and its one-bit hashes."""
+    """The labelled runs of each document, their number and their parities."""
     def run(batch: pa.RecordBatch) -> Iterator[dict]:
         texts = batch.column(1).to_pylist()
         for a, b in blocks(texts):
             words, begins = hashed_words(texts[a:b])
             runs = [labelled_runs(words[x:y]) for x, y in zip(begins[:-1], begins[1:], strict=True)]
-            yield {"id": batch.column(0).slice(a, b - a), "runs": [r.tobytes() for r in runs],
-                   "bits": [minimum_bits(r) for r in runs]}
+            yield {"id": batch.column(0).slice(a, b - a), "runs": [r.view(np.int64) for r in runs],
+                   "size": [len(r) for r in runs], "parity": [parities(r) for r in runs]}
 
     kind = docs.schema["id"].dataType.simpleString()
-    return map_arrow(docs, f"id {kind}, runs binary, bits array<long>", run)
+    return map_arrow(docs, f"id {kind}, runs array<long>, size int, parity array<long>", run)
 
 
-def _similar(pairs: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b, runs_a, runs_b) whose texts are similar enough."""
+def _similar(pairs: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
+    """Those of the pairs (a, b) whose texts are similar enough, each once."""
     def run(batch: pa.RecordBatch) -> Iterator[dict]:
-        keep = [alignment(np.frombuffer(x.as_buffer(), np.uint64),
-                          np.frombuffer(y.as_buffer(), np.uint64), threshold) > 0
+        keep = [alignment(x.values.to_numpy().view(np.uint64), y.values.to_numpy().view(np.uint64),
+                          threshold) > 0
                 for x, y in zip(batch.column(2), batch.column(3), strict=True)]
         part = batch.filter(pa.array(keep, pa.bool_()))
         yield {"a": part.column(0), "b": part.column(1)}
 
+    pairs = stored(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    full = (pairs.join(runs.selectExpr("id AS a", "runs AS runs_a"), "a")
+            .join(runs.selectExpr("id AS b", "runs AS runs_b"), "b")
+            .select("a", "b", "runs_a", "runs_b"))
     kind = pairs.schema["a"].dataType.simpleString()
-    return map_arrow(pairs, f"a {kind}, b {kind}", run)
+    return stored(map_arrow(full, f"a {kind}, b {kind}", run))
+
+
+def _pairs_with_leader(members: DataFrame, order: list[str], threshold: float) -> DataFrame:
+    """The first member of each bucket with every other one that may be similar enough."""
+    leader = F.min_by(F.struct("id", "root", "size", "parity"), F.struct(*order))
+    leading = members.groupBy("bucket").agg(leader.alias("first"))
+    apart = " + ".join(f"bit_count(parity[{i}] ^ first.parity[{i}])" for i in range(PARITY_WORDS))
+    most = (1 - threshold) / (1 + threshold)  # share of runs that only one of both texts has
+    return (members.join(leading, "bucket")
+            .where(f"root != first.root AND {apart} <= {most + 1e-9} * (size + first.size)")
+            .selectExpr("first.id AS a", "id AS b"))
+
+
+def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the buckets that hold documents of different groups, with their groups."""
+    groups = connected_components(links).selectExpr("node AS id", "root")
+    members = (members.drop("root").join(groups, "id", "left")
+               .withColumn("root", F.coalesce("root", "id")))
+    several = (members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+               .where("low != high").select("bucket"))
+    return stored(members.join(several, "bucket"))
+
+
+def _rarest_runs(runs: DataFrame, threshold: float) -> DataFrame:
+    """For each document, how common its runs are among all given ones, and its rarest runs.
+
+    A similar enough text has at least one of ``rarest``. Runs that no other document has are
+    the rarest of all and are left out; ``alone`` is their number.
+    """
+    each = runs.select("id", "size", F.explode("runs").alias("run"))
+    counts = each.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
+    common = F.array_sort(F.collect_list(F.struct("n", "run")))
+    return (each.join(counts, "run").groupBy("id", "size")
+            .agg(common.alias("common"), (F.sum("n") / F.first("size")).alias("commonness"))
+            .withColumn("alone", F.expr("size - size(common)"))
+            .withColumn("most", F.expr(f"size - ceil({threshold} * size - 1e-9) + 1 - alone"))
+            .select("id", "size", "commonness", "alone",
+                    F.expr("slice(common.run, 1, cast(greatest(most, 0) AS int))").alias("rarest")))
+
+
+def _pairs_with_rare_run(members: DataFrame, rarest: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of documents in different groups that may be similar enough."""
+    entries = (members.select("id", "root").distinct().join(rarest, "id")
+               .select("id", "root", "size", "alone", F.posexplode("rarest").alias("place", "run"))
+               .selectExpr("id", "root", "size", "run", "size - alone - place AS rest"))
+    # Of two documents in different groups, one is outside the run's largest group. Only those
+    # look for partners, so a large group that is linked already is not compared with itself.
+    largest = (entries.groupBy("run", "root").agg(F.count("*").alias("n")).groupBy("run")
+               .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"))
+               .where("roots > 1").select("run", "main"))
+    outside = (entries.join(largest, "run").where("root != main")
+               .selectExpr("run", "id AS a", "root AS root_a", "size AS size_a", "rest AS rest_a"))
+    least = threshold / (1 + threshold)
+    return (entries.join(outside, "run")
+            .where(f"root != root_a AND least(rest, rest_a) >= {least} * (size + size_a) - 1e-9")
+            .selectExpr("a", "id AS b"))
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -172,52 +230,29 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sketched = _sketched(docs).checkpoint()
     firsts = (sketched.where("copy IS NOT NULL").groupBy("copy")
               .agg(F.min(F.struct("id", "sketches")).alias("x")).select("copy", "x.*"))
-    in_bucket = Window.partitionBy("bucket")
-    members = (firsts.select("id", F.explode("sketches").alias("bucket"))
-               .withColumn("place", F.row_number().over(in_bucket.orderBy("id")))
-               .withColumn("size", F.max("place").over(
-                   in_bucket.orderBy("id").rowsBetween(Window.unboundedPreceding,
-                                                       Window.unboundedFollowing)))
-               .where("size > 1").withColumn("root", F.col("id")).checkpoint())
+    members = firsts.select("id", F.explode("sketches").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    members = members.join(shared, "bucket").withColumn("root", F.col("id")).checkpoint()
     runs = _aligned_parts(
         docs.join(members.select("id").distinct(), "id", "left_semi")).checkpoint()
-    members = members.join(runs.select("id", "bits"), "id")
-    apart = (1 - threshold) / 2
-    bits = 64 * BIT_WORDS
-    most = int(bits * apart + DEVIATIONS * (bits * apart * (1 - apart)) ** 0.5)
-    close = " + ".join(f"bit_count(bits[{i}] ^ bits_a[{i}])" for i in range(BIT_WORDS))
-
-    links = groups = None  # similar pairs so far, and the (node, root) that they make
-    low, high = 1, 2
-    while True:
-        # Members of buckets that hold documents not linked yet.
-        if groups is not None:
-            members = (members.drop("root")
-                       .join(groups.withColumnRenamed("node", "id"), "id", "left")
-                       .withColumn("root", F.coalesce("root", "id")))
-            members = stored(members.withColumn("open", F.min("root").over(in_bucket)
-                                                != F.max("root").over(in_bucket))
-                             .where(F.col("open") & (F.col("size") > low)).drop("open"))
-        if members.isEmpty():
-            break
-        leading = (members.where(f"place >= {low} AND place < {high}")
-                   .selectExpr("bucket", "id AS a", "place AS first", "root AS other",
-                               "bits AS bits_a"))
-        pairs = stored(members.join(leading, "bucket")
-                 .where(f"first < place AND root != other AND {close} <= {most}")
-                 .select("a", F.col("id").alias("b")).distinct())
-        full = (pairs.join(runs.selectExpr("id AS a", "runs AS runs_a"), "a")
-                .join(runs.selectExpr("id AS b", "runs AS runs_b"), "b")
-                .select("a", "b", "runs_a", "runs_b"))
-        found = stored(_similar(full, threshold))
-        links = found if links is None else links.unionAll(found)
-        groups = connected_components(links)
-        low, high = high, high * GROWTH
-
-    roots = firsts.select("copy", F.col("id").alias("first"))
-    if groups is not None:
-        roots = (roots.join(groups, roots["first"] == groups["node"], "left")
-                 .select("copy", F.coalesce("root", "first").alias("first")))
+    members = members.join(runs.select("id", "size", "parity"), "id")
+
+    links = _similar(_pairs_with_leader(members, ["id"], threshold), runs, threshold)
+    members = _still_apart(members, links)
+    if not members.isEmpty():
+        open_runs = runs.join(members.select("id").distinct(), "id", "left_semi")
+        rarest = _rarest_runs(open_runs, threshold).checkpoint()
+        ranked = members.join(rarest.selectExpr("id", "-commonness AS rarity"), "id")
+        links = links.unionAll(
+            _similar(_pairs_with_leader(ranked, ["rarity", "id"], threshold), runs, threshold))
+        members = _still_apart(members, links)
+        links = links.unionAll(
+            _similar(_pairs_with_rare_run(members, rarest, threshold), runs, threshold))
+    groups = connected_components(links)
+
+    roots = (firsts.select("copy", F.col("id").alias("first"))
+             .join(groups, F.col("first") == groups["node"], "left")
+             .select("copy", F.coalesce("root", "first").alias("first")))
     return (sketched.select("id", "copy").join(roots, "copy", "left").groupBy("id")
             .agg(F.coalesce(F.min("first"), "id").alias("class_id"))
             .withColumnRenamed("id", id_col))

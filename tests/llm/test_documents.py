@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 import textwrap
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 from tastelens.llm import (chat, contamination, language, licenses, line_dedup, near_duplicates,
                            packing, quality_model, quality_rules, url_rules)
 from tastelens.llm.components import connected_components
+from tastelens.llm.words import hashed_words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 DOCS = "doc_id long, text string, line string, id string"  # with names that operators use
@@ -113,6 +115,33 @@ def test_near_duplicates(spark):
     assert near_duplicates.group_near_duplicates(table(spark, [])).count() == 0
 
 
+def test_groups_of_many_versions_are_those_of_all_pairs(spark):
+    rng = random.Random(10)
+    texts = []
+    for size in (60, 40):
+        base = sentence(rng, 80).split()
+        for _ in range(size):  # from nearly equal to clearly different versions of one text
+            words = list(base)
+            for _ in range(rng.randint(0, 5)):
+                words[rng.randrange(len(words))] = rng.choice(["red", "green", "blue"])
+            texts.append(" ".join(words))
+    runs = [near_duplicates.labelled_runs(hashed_words([t])[0]) for t in texts]
+    links = [(i, k) for i, k in itertools.combinations(range(len(texts)), 2)
+             if near_duplicates.alignment(runs[i], runs[k])]
+    root = list(range(len(texts)))
+    for _ in texts:
+        for i, k in links:
+            root[i] = root[k] = min(root[i], root[k])
+    found = near_duplicates.group_near_duplicates(table(spark, texts)).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(root))
+    sizes = sorted(map(root.count, set(root)))
+    assert sizes[0] == 1 and sizes[-2] > 10  # both texts have a large group and single versions
+    for i, k in itertools.combinations(range(20), 2):
+        apart = near_duplicates.parities(runs[i]) ^ near_duplicates.parities(runs[k])
+        assert sum(int(x).bit_count() for x in apart.view(np.uint64)) <= len(
+            np.setxor1d(runs[i], runs[k]))
+
+
 def test_alignment_is_the_longest_common_subsequence():
     rng = np.random.default_rng(5)
     for _ in range(100):
