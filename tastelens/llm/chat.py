@@ -1,8 +1,8 @@
 """Conversations as training windows under a token budget.
 
-Running sums of the turns' tokens decide where a window ends, always between turns. A window
+Running sums of the turns' tokens, marks included, decide where a window ends, always between turns. A window
 starts with the conversation's system turn and a limited history of earlier turns, as long as
-they fit; both are repeated text and carry no loss. Every assistant turn carries loss in exactly
+they fit beside the next turn; both are repeated text and carry no loss. Every assistant turn carries loss in exactly
 one window. A turn that alone exceeds the budget gets a window of its own.
 
 Turns are marked as ``### role: text</turn>``. Such marks inside roles and texts are escaped
@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,53 +52,61 @@ def read_turns(window: str) -> list[tuple[str, str]]:
     return turns
 
 
-def _window(head: list[tuple], new: list[tuple]) -> tuple[str, list[dict], int]:
-    """Text, loss spans and tokens of a window of repeated and new turns."""
-    text, spans, tokens = [], [], 0
-    at = 0
-    for i, (role, said, size) in enumerate(head + new):
-        start = f"### {escape(role, role=True)}: "
-        said = escape(said)
-        if i >= len(head) and role == "assistant":
-            spans.append({"start": at + len(start), "end": at + len(start) + len(said)})
-        text.append(f"{start}{said}</turn>\n")
-        at += len(text[-1])
-        tokens += size
-    return "".join(text), spans, tokens
+class Turn(NamedTuple):
+    """A formatted turn: where its text stands between the marks, and its tokens with them."""
+    role: str
+    text: str
+    start: int
+    end: int
+    tokens: int
+
+
+def format_turn(role: str, text: str) -> Turn:
+    """The turn as it stands in a window; its tokens are not counted yet."""
+    start = f"### {escape(role, role=True)}: "
+    said = start + escape(text)
+    return Turn(role, f"{said}</turn>\n", len(start), len(said), 0)
 
 
 class Windows:
-    """Cuts one conversation into windows while its turns (role, text, tokens) arrive."""
+    """Cuts one conversation into windows while its turns arrive."""
 
     def __init__(self, budget: int, history: int):
         self.budget, self.history = budget, history
-        self.system: list[tuple] = []
-        self.head: list[tuple] = []
-        self.new: list[tuple] = []
+        self.system: list[Turn] = []
+        self.head: list[Turn] = []
+        self.new: list[Turn] = []
         self.sum = self.number = 0
 
-    def add(self, turn: tuple) -> Iterator[tuple]:
-        if self.new and self.sum + turn[2] > self.budget:
+    def add(self, turn: Turn) -> Iterator[tuple]:
+        if self.new and self.sum + turn.tokens > self.budget:
             yield self.close()
-            # As much of the latest turns as leaves room for the next one.
-            room = self.budget - turn[2] - sum(t[2] for t in self.system)
-            recent: list[tuple] = []
+            # The system turn and as much of the latest turns as leaves room for the next one.
+            room = self.budget - turn.tokens
+            self.head = [t for t in self.system if t.tokens <= room]
+            room -= sum(t.tokens for t in self.head)
+            recent: list[Turn] = []
             for old in reversed(self.last[-self.history:] if self.history else []):
-                room -= old[2]
-                if room < 0 or old in self.system:
+                room -= old.tokens
+                if room < 0 or any(old is t for t in self.system):
                     break
                 recent.insert(0, old)
-            self.head = self.system + recent
-            self.sum = sum(t[2] for t in self.head)
-        if not self.number and not self.new and turn[0] == "system":
+            self.head += recent
+            self.sum = sum(t.tokens for t in self.head)
+        if not self.number and not self.new and turn.role == "system":
             self.system = [turn]
         self.new.append(turn)
-        self.sum += turn[2]
+        self.sum += turn.tokens
 
     def close(self) -> tuple:
         """The window so far: number, text, spans, tokens, repeated and new turns."""
-        text, spans, tokens = _window(self.head, self.new)
-        row = (self.number, text, spans, tokens, len(self.head), len(self.new))
+        turns, spans, at = self.head + self.new, [], 0
+        for i, turn in enumerate(turns):
+            if i >= len(self.head) and turn.role == "assistant":
+                spans.append({"start": at + turn.start, "end": at + turn.end})
+            at += len(turn.text)
+        row = (self.number, "".join(t.text for t in turns), spans, self.sum, len(self.head),
+               len(self.new))
         self.last, self.new, self.number = self.new, [], self.number + 1
         return row
 
@@ -121,17 +130,17 @@ def format_conversations(turns: DataFrame, tokenizer: str, budget: int = WINDOW_
         encoder, held, state = encoder_of(source.value), None, None
         for batch in batches:
             rows = []
-            texts = batch.column(2).to_pylist()
-            split = [t.encode("utf-8", "surrogatepass").split() for t in texts]
+            turns = [format_turn(role, text) for role, text in
+                     zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
+            split = [t.text.encode("utf-8", "surrogatepass").split() for t in turns]
             encoder.learn(split)
-            for conv, role, text, words in zip(batch.column(0).to_pylist(),
-                                               batch.column(1).to_pylist(), texts, split, strict=True):
+            for conv, turn, words in zip(batch.column(0).to_pylist(), turns, split, strict=True):
                 if state is None or conv != held:
                     if state is not None:
                         rows.append((held, *state.close()))
                     held, state = conv, Windows(budget, history)
                 size = sum(len(encoder.words[w]) for w in words) // 4
-                rows += [(conv, *w) for w in state.add((role, text, size))]
+                rows += [(conv, *w) for w in state.add(turn._replace(tokens=size))]
             yield _batch(rows)
         if state is not None:
             yield _batch([(held, *state.close())])

@@ -35,7 +35,9 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 
 def words_of(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+    """Words in lower case; number signs such as ``½``, which the pattern lets in, are no letters."""
+    return [w if w.isalpha() else letters for w in _WORD.findall((text or "").lower())
+            if w.isalpha() or (letters := "".join(filter(str.isalpha, w)))]
 
 
 def features(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -21,8 +21,8 @@ Work thus grows with the size of a group and not with its square, and no candida
 Before the alignment, pairs are left out whose parities of runs prove them to be too different.
 
 Null texts and texts without words are alone in their group. Texts under five words are one
-run, so they match only equal ones. Rows with equal ids count as one document. Ties go to the
-smallest id.
+run, so they match only equal ones. Rows with equal ids count as one document, which stays or
+goes with all of its rows. Ties go to the smallest id.
 """
 
 from __future__ import annotations

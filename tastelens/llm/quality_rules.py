@@ -5,6 +5,9 @@ boilerplate is removed. A document is then rejected when it fails the base rules
 few words, or too many words in repeated passages) or when removed lines held too large
 a share of its words. Long pages with a few bad lines thus survive, cleaned.
 
+A mark at the start of a heading, list item or quotation and an ``&`` that joins words are
+writing and not symbols.
+
 Null and empty texts have no words and are rejected. Lines without a word are neither
 counted nor removed. Extra columns of the input do not matter.
 """
@@ -37,7 +40,10 @@ BOILERPLATE_WORDS = 20
 
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = "|>/»›·•"
-MARKS = ".!?…,;:。！？"
+#: Full stops, commas and the like, also those of Indic, Arabic and Ethiopic scripts.
+MARKS = ".!?…,;:。！？、，।॥،؛؟۔።፣"
+_LEADING = re.compile(r"\s*(?:#{1,6}|[-*>•·])\s+(?=\w)")
+_JOINING = re.compile(r"(?<=\w)&(?=\w)|(?<=\w )&(?= \w)")
 _FURNITURE = re.compile("|".join(map(re.escape, BOILERPLATE)), re.IGNORECASE)
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
@@ -52,12 +58,15 @@ def count_of(characters: str, text: str) -> int:
 
 def line_fault(line: str, n_words: int) -> str | None:
     """The rule that a line of ``n_words`` words breaks, or None."""
+    mark = _LEADING.match(line)
+    line = line[mark.end():] if mark else line
     if (8 * count_of(SEPARATORS, line) > n_words
             and 8 * sum(w in SEPARATORS for w in line.split()) > n_words):
         return "navigation"
     if n_words <= BOILERPLATE_WORDS and _FURNITURE.search(line):
         return "boilerplate"
-    if count_of(SYMBOLS, line) * 5 > n_words:
+    if (count_of(SYMBOLS, line) * 5 > n_words
+            and count_of(SYMBOLS, _JOINING.sub("", line)) * 5 > n_words):
         return "symbols"
     if n_words >= 5 and (line.count("!") * 3 > n_words or line.isupper()):
         return "shouting"

@@ -49,6 +49,15 @@ def test_quality_rules(spark):
     assert quality_rules.measure_quality(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize(("line", "fault"), [
+    ("# Heading", None), ("R&D spending rose", None), ("* two eggs", None), ("• two eggs", None),
+    ("> as they said", None), ("Salt & pepper", None), ("यह एक वाक्य है। " * 12, None),
+    ("Home | News | About", "navigation"), ("$$$ ### win", "symbols"), ("# # # a", "symbols"),
+    ("one two " * 30, "punctuation")])
+def test_faults_of_lines(line, fault):
+    assert quality_rules.line_fault(line, len(line.split())) == fault
+
+
 def test_repeated_words_match_a_plain_count():
     rng = random.Random(2)
     for _ in range(50):
@@ -213,6 +222,20 @@ def test_chat_windows_read_back(spark, tokenizer):
     assert loss == "".join(t for _, _, r, t in turns if r == "assistant")
 
 
+def test_chat_windows_keep_to_their_budget(spark, tokenizer):
+    # Made up: many short turns, and a system turn that leaves no room for some of them.
+    turns = [(1, 0, "system", "rule " * 30)]
+    turns += [(1, i, ("user", "assistant")[i % 2], "yes " * (i % 30)) for i in range(1, 200)]
+    turns = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    rows = sorted(chat.format_conversations(turns, tokenizer, budget=60).collect())
+    plain = Tokenizer.from_str(tokenizer)
+    for r in rows:
+        assert r.tokens == len(plain.encode(r.text, add_special_tokens=False).ids) <= 60
+    repeated = {chat.read_turns(r.text)[0][0] == "system" for r in rows}
+    assert sum(r.n_new for r in rows) == 200 and repeated == {True, False}
+    assert chat.format_conversations(turns.limit(0), tokenizer).count() == 0
+
+
 def test_url_rules(spark):
     urls = ["http://A.org/x", "https://b.a.org/x/12?q", "http://a.org", None, "a.org/x", "x://borg/x/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
@@ -251,7 +274,7 @@ def test_models_on_held_out_documents(spark, data_root):
     found = language.identify(docs.where("doc_id % 2 = 1"), model).toPandas()
     true = docs.toPandas().merge(found, on="doc_id")
     assert (true.lang == true.lang_pred).mean() > 0.98
-    assert {r.lang_pred for r in language.identify(table(spark, [None, "", "12!"]), model).collect()} \
+    assert {r.lang_pred for r in language.identify(table(spark, [None, "", "12!", "½", "² ①"]), model).collect()} \
         == {"und"}
     labelled = docs.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
     quality = quality_model.train(labelled.where("doc_id % 2 = 0"))
