@@ -7,7 +7,7 @@ reports aggregate to hotel, rating class or month before anything is joined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.moments import STAR_COLUMNS, histogram_moments
@@ -140,6 +140,67 @@ def impact_summary(impact: DataFrame) -> DataFrame:
         "r.*", *[trend.select(c).scalar().alias(c) for c in ("slope", "intercept", "r2")])
 
 
+def taste_share_by_month_and_hotel(scored: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Share of taste reviews per hotel and calendar month of stay, beside the hotel's own.
+
+    ``taste_years`` tells complaints that come back every season from those of one bad year.
+    Reviews without a month of stay are left out.
+    """
+    month = F.col("stay_month")
+    dated = (scored.select("review_id", "hotel_name", "y_predicted", "review_rating")
+             .join(reviews.select("review_id", "stay_month").where(month.isNotNull()), "review_id"))
+    months = dated.groupBy("hotel_name", F.month(month).alias("month")).agg(
+        F.count(F.lit(1)).alias("scored_reviews"), F.count_if(is_taste()).alias("taste_reviews"),
+        F.count_distinct(F.when(is_taste(), F.year(month))).alias("taste_years"))
+    hotel = Window.partitionBy("hotel_name")  # twelve rows at most
+    return months.withColumns({
+        "share": F.col("taste_reviews") / F.col("scored_reviews"),
+        "hotel_share": F.sum("taste_reviews").over(hotel) / F.sum("scored_reviews").over(hotel)})
+
+
+def impact_by_rank_band(impact: DataFrame, profile: DataFrame, bands: int = 10) -> DataFrame:
+    """Mean rating impact of hotels by equal bands of their rank ratio, best ranks first.
+
+    Ratios above 1 belong to the last band; hotels without a ratio have a band of their own, null.
+    """
+    ratio = F.col("rank_ratio")
+    band = F.coalesce(*[F.when(ratio <= b / bands, b) for b in range(1, bands + 1)],
+                      F.when(ratio.isNotNull(), bands))
+    means = {"mean_old_mu": "old_mu", "mean_new_mu": "new_mu", "mean_diff": "diff_to_old",
+             "mean_ratio": "rev_taste_ratio"}
+    return (impact.join(profile.select("hotel_name", "rank_ratio"), "hotel_name", "left")
+            .groupBy(band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("hotels"), F.sum("taste_reviews").alias("taste_reviews"),
+                 *[F.avg(c).alias(name) for name, c in means.items()]))
+
+
+def hotel_towns(rank_texts: DataFrame) -> DataFrame:
+    """The town that most of a hotel's rank texts name (``#3 of 12 hotels in Town``).
+
+    Ties go to the first town in binary order; hotels whose texts name none are left out.
+    """
+    after = F.expr("CASE WHEN instr(rank_text, ' in ') > 0 "
+                   "THEN substring(rank_text, instr(rank_text, ' in ') + 4) END")
+    return (rank_texts.select("hotel_name", after.alias("town")).where(F.col("town").isNotNull())
+            .groupBy("hotel_name", "town").agg(F.count(F.lit(1)).alias("n")).groupBy("hotel_name")
+            .agg(F.min_by("town", F.struct(-F.col("n"), "town")).alias("town")))
+
+
+def town_ranking_shift(impact: DataFrame, towns: DataFrame) -> DataFrame:
+    """Places that hotels gain in their town when taste reviews are removed.
+
+    ``impact`` should hold all hotels, also those without taste reviews. Means that agree to six
+    decimals share a rank.
+    """
+    town = Window.partitionBy("town")
+    ranks = {f"{when}_rank": F.rank().over(town.orderBy(F.round(f"{when}_mu", 6).desc()))
+             .cast("long") for when in ("old", "new")}
+    return (impact.where("old_mu IS NOT NULL AND new_mu IS NOT NULL").join(towns, "hotel_name")
+            .select("hotel_name", "town", F.count(F.lit(1)).over(town).alias("hotels"),
+                    "old_mu", "new_mu", *[r.alias(name) for name, r in ranks.items()])
+            .withColumn("places_gained", F.col("old_rank") - F.col("new_rank")))
+
+
 def most_probable_taste(scored: DataFrame) -> DataFrame:
     """All taste reviews ranked by probability, highest first, ties by review id."""
     # Stored once: the rank reads it for bucket bounds, offsets and the final pass.

@@ -32,6 +32,12 @@ def review_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.build_review_table(raw_reviews(spark, base_dir))
 
 
+def hotel_rank_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hotel name and raw rank text of every row of the review table."""
+    return ops.dedup_by_text(ops.validate_ratings(raw_reviews(spark, base_dir))).select(
+        "hotel_name", "rank_text")
+
+
 def review_table_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build and save the review table; report rows dropped by validation and dedup.
 

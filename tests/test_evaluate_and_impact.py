@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
@@ -140,3 +141,44 @@ def test_taste_cohorts_and_ranking(spark):
     classes = {r["rating_class"]: r["hotels"] for r in impact.mean_by_rating_class(
         impact.taste_share_by_hotel(df), "share", "mean_share").collect()}
     assert classes == {3.0: 1, 4.0: 1}
+
+
+def test_taste_share_by_month_and_hotel(spark):
+    rows = [(i, "A", 2.0, int(i < 3), 0.9, 4.0, 10, 0) for i in range(6)]
+    rows += [(9, "B", 4.0, 1, 0.9, 4.0, 10, 0), (10, "B", None, 1, 0.9, 4.0, 10, 0)]
+    months = [(2020, 5), (2021, 5), (2021, 7), (2022, 5), (2022, 7), None, (2020, 1), (2021, 1)]
+    reviews = spark.createDataFrame(
+        [(r[0], m and dt.date(*m, 1)) for r, m in zip(rows, months, strict=True)],
+        "review_id long, stay_month date")
+    got = impact.taste_share_by_month_and_hotel(_scored(spark, rows), reviews).collect()
+    assert sorted(map(tuple, got)) == [
+        ("A", 5, 3, 2, 2, pytest.approx(2 / 3), 0.6), ("A", 7, 2, 1, 1, 0.5, 0.6),
+        ("B", 1, 2, 0, 0, 0.0, 0.0)]
+
+
+_IMPACT = ("hotel_name string, taste_reviews long, old_mu double, new_mu double, "
+           "diff_to_old double, rev_taste_ratio double")
+
+
+def test_impact_by_rank_band(spark):
+    ratios = {"A": 0.1, "B": 0.3, "C": 0.30000001, "D": 1.4, "E": None, "F": 0.95}
+    table = spark.createDataFrame([(h, 2, 3.0, 3.5, 0.5, None if h == "B" else 0.1)
+                                   for h in ratios], _IMPACT)
+    profile = spark.createDataFrame(list(ratios.items()), "hotel_name string, rank_ratio double")
+    got = {r.band: r for r in impact.impact_by_rank_band(table, profile).collect()}
+    assert {b: r.hotels for b, r in got.items()} == {1: 1, 3: 1, 4: 1, 10: 2, None: 1}
+    assert got[10].taste_reviews == 4 and got[3].mean_ratio is None and got[4].mean_diff == 0.5
+
+
+def test_town_ranking_shift(spark):
+    texts = [("A", "#1 of 9 hotels in X"), ("A", "#1 of 9 B&Bs / Inns in X in Y"), ("A", None),
+             ("B", "#2 of 9 hotels in X"), ("C", "#3 of 9 hotels in X"), ("D", "in Y"),
+             ("E", "#1 of 1 hotels in Y")]
+    towns = impact.hotel_towns(spark.createDataFrame(texts, "hotel_name string, rank_text string"))
+    assert {tuple(r) for r in towns.collect()} == {("A", "X"), ("B", "X"), ("C", "X"), ("E", "Y")}
+    means = {"A": (4.0, 4.0), "B": (3.9999999, 4.2), "C": (3.0, 4.1), "D": (5.0, 5.0),
+             "E": (None, None)}
+    table = spark.createDataFrame([(h, 0, *m, None, None) for h, m in means.items()], _IMPACT)
+    got = {r.hotel_name: (r.hotels, r.old_rank, r.new_rank, r.places_gained)
+           for r in impact.town_ranking_shift(table, towns).collect()}
+    assert got == {"A": (3, 1, 3, -2), "B": (3, 1, 1, 0), "C": (3, 3, 2, 1)}

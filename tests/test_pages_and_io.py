@@ -127,6 +127,21 @@ def test_pagination_urls(spark):
     assert plain == {"https://x.example/NoMarker.html#REVIEWS"}
 
 
+def test_pages_to_fetch(spark):
+    links = spark.createDataFrame(
+        [("a", "A", 0), ("b", "B", 10), ("b", "B", 0), ("c", "C", 0), ("d", "D", 0)],
+        "url string, hotel_link string, page_offset int")
+    day = [dt.datetime(2024, 3, d) for d in range(1, 4)]
+    pages = spark.createDataFrame(
+        [(1, "a", day[0], 200, "x"), (2, "a", day[1], 503, None),  # done before it failed
+         (3, "b", day[2], 404, None), (4, "b", day[2], 503, None), (5, "b", day[0], 500, None),
+         (6, "c", day[0], 200, None), (7, "other", day[0], 404, None)],
+        "page_id long, url string, fetched_at timestamp, http_status int, html string")
+    assert sorted(map(tuple, ingest.pages_to_fetch(links, pages).collect())) == [
+        ("b", "B", 0, 3, 503, day[2]), ("c", "C", 0, 1, 200, day[0]), ("d", "D", 0, 0, None, None)]
+    assert ingest.pages_to_fetch(links, pages.limit(0)).count() == 4
+
+
 def test_result_cards(spark):
     card = '<div class="ui_column is-12 content-column result-card">'
     html = ("<html>" + card + '<a href="/a?x=1&amp;y=2">A</a></div>' + card + "<b>none</b></div>"
