@@ -86,6 +86,16 @@ def test_report_with_empty_class_gives_zero_not_error(spark):
     assert cm[(1, 0)] is None and cm[(0, 0)] == 1.0
 
 
+def test_error_profile_of_both_errors_and_all_rows(spark):
+    rows = [(1, 0, 2.0, 1.0, 0.5), (1, 0, 4.0, 2.0, None), (0, 0, 5.0, None, 0.1), (1, 1, None, 3.0, 0.3)]
+    df = spark.createDataFrame(rows, "label int, y_predicted int, review_rating double, "
+                                     "std_hotels double, neg double")
+    got = {r[0]: tuple(r)[1:] for r in evaluate.error_profile(df).collect()}
+    assert got == {"label1_pred0": (2, 3.0, 1.0, 2.5, 0.5), "label0_pred1": (0, None, None, None, None),
+                   "all": (4, pytest.approx(11 / 3), pytest.approx(14 / 9), pytest.approx(14 / 3),
+                           pytest.approx(0.3))}
+
+
 def test_substring_matching_is_exact(spark):
     names = spark.createDataFrame([("Hotel 12",), ("Hotel 1",), ("Inn",), (None,)],
                                   "hotel_name string")
