@@ -74,6 +74,14 @@ def test_stored_forest_predicts_as_it_did_when_grown(spark, rows):
     assert ((scored["prediction"] > 0.5) == (scored["label"] == 1)).mean() > 0.98
 
 
+def test_full_trees_are_spread_over_tasks_and_grown_like_sampled_ones(spark, rows):
+    sample = tree_growth.binned_sample(rows)
+    nodes = tree_growth.fit_forest(sample, ForestSettings(40, 8, subset="all"), spark, 0)
+    assert {r["block"] for r in nodes.select("block").distinct().collect()} == {0, 10, 20, 30}
+    scored = tree_growth.score_forest(rows, nodes).toPandas()
+    assert ((scored["prediction"] - scored["label"]) ** 2).mean() < 0.02
+
+
 def test_a_sample_too_large_for_one_task_is_refused(rows, monkeypatch):
     monkeypatch.setattr(tree_growth, "MOST_BYTES", 1000)
     with pytest.raises(ValueError, match="too many"):
