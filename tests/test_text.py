@@ -190,3 +190,16 @@ def test_sentiment_with_overrides_moves_only_reviews_holding_an_override(spark,
     for r in rows:
         if not entries & set((r["review_clean"] or "").split(" ")):
             assert r["compound"] == r["compound_plain"]
+
+
+def test_reviews_are_shuffled_once_and_their_words_never(spark):
+    reviews = spark.range(5).selectExpr("id AS review_id", "'Good' AS review_title",
+                                        "'the clean room' AS review_text")
+    cleaned = text.with_clean_text(
+        reviews, spark.sql("SELECT 'the' AS word"), spark.sql("SELECT 'rooms' AS token, 'NNS' AS tag"),
+        spark.sql("SELECT 'rooms' AS token, 'n' AS word_class, 'room' AS lemma"))
+    scored = text.with_sentiment(
+        cleaned, spark.sql("SELECT 'good' AS word, 2.0D AS valence, 'valence' AS kind"))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(review_id#") == 1
+    assert {r["review_clean"] for r in scored.collect()} == {"good clean room"}
