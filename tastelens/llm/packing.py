@@ -22,9 +22,11 @@ from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -36,7 +38,10 @@ STRETCH_TOKENS = 1 << 19
 SENTENCE_CUT, INNER_CUT = 4, 12
 #: Inside a longer sentence, a cut is possible after so many tokens.
 INNER_STEP = 32
-CACHED_WORDS = 400_000
+#: So many words stay in a worker's memory from one block of texts to the next.
+CACHED_WORDS = 200_000
+#: Texts are split into words and numbered by so many bytes at a time.
+BLOCK_BYTES = 1 << 25
 
 PIECES = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
           "offset long")
@@ -70,57 +75,87 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.words: dict[bytes, bytes] = {}
-        self.closing: set[bytes] = set()  # those that end a sentence
         self.parts: dict[str, bytes] = {"": b""}
 
-    def learn(self, texts: list[list[bytes]]) -> None:
-        """Encode the words of the texts that are not known yet."""
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-            self.closing.clear()
-        if len(self.parts) > 3 * CACHED_WORDS:
-            self.parts = {"": b""}
-        split: dict[bytes, tuple[str, str]] = {}
-        for word in set().union(*texts).difference(self.words):
-            text = word.decode("utf-8", "surrogatepass")
-            plain = _PLAIN.fullmatch(text)
-            split[word] = (plain[1].lower(), plain[2]) if plain else (text, "")
+    def ids_of(self, words: list[str]) -> list[bytes]:
+        """Ids of each word as little-endian 32-bit numbers; runs of letters are remembered."""
+        letters, marks = [], []
+        for word in words:
+            mark = ""
+            if word.isascii() and word.isalpha():
+                word = word.lower()
+            elif plain := _PLAIN.fullmatch(word):
+                word, mark = plain[1].lower(), plain[2]
+            letters.append(word)
+            marks.append(mark)
         parts, rest, model = self.parts, [], self.tokenizer.model
-        for part in {p for pair in split.values() for p in pair}.difference(parts):
-            if part.isalpha() and _PLAIN.fullmatch(part):
-                written = part.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        for part in set(letters).union(marks).difference(parts):
+            if part.isalpha() and (part.isascii() or _PLAIN.fullmatch(part)):
+                written = (part if part.isascii() else
+                           part.encode().decode("latin-1").translate(_BYTE_LETTERS))
                 parts[part] = array("I", [t.id for t in model.tokenize(written)]).tobytes()
             else:
                 rest.append(part)
         for part, found in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False),
                                strict=True):
             parts[part] = np.array(found.ids, "<u4").tobytes()
-        self.words.update((w, parts[a] + parts[b]) for w, (a, b) in split.items())
-        self.closing.update(w for w in split if w[-1] in b".!?")
+        if len(parts) > CACHED_WORDS:  # not kept while the worker does something else
+            self.parts = {"": b""}
+        return [parts[a] + parts[b] if b else parts[a] for a, b in zip(letters, marks, strict=True)]
 
-    def encode(self, words: list[bytes], end: int) -> tuple[bytes, np.ndarray]:
-        """Ids of a document as little-endian 32-bit numbers, and its possible cuts.
+    def learn(self, texts: list[list[bytes]]) -> None:
+        """Add the words of the texts to ``words``, which holds the ids of each."""
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        new = list(set().union(*texts).difference(self.words))
+        self.words.update(zip(new, self.ids_of([w.decode("utf-8", "surrogatepass") for w in new]),
+                              strict=True))
 
-        A cut is (tokens before it, cost); the last one is the document's end.
+    def encode(self, texts: pa.Array, end: int) -> Iterator[tuple[bytes, np.ndarray]]:
+        """Each text's ids as little-endian 32-bit numbers, closed by ``end``, and its possible cuts.
+
+        A cut is (tokens before it, cost); the last one is the document's end. Arrow numbers the
+        distinct words of all texts, so only those are looked up one by one.
         """
-        parts = list(map(self.words.__getitem__, words))
-        ids = b"".join(parts) + end.to_bytes(4, "little")
-        size = len(ids) // 4
-        after = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))) // 4
-        closing = np.fromiter(map(self.closing.__contains__, words), bool, len(words))
-        ends = np.append(after[closing & (after < size - 1) & (after > 0)], size)
-        costs = np.full(len(ends), SENTENCE_CUT)
-        costs[-1] = 0
-        gaps = np.diff(ends, prepend=0)
-        steps = (gaps - 1) // INNER_STEP
-        if steps.any():
-            nth = np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps) + 1
-            inner = np.repeat(ends - gaps, steps) + INNER_STEP * nth
-            costs = np.append(costs, np.full(len(inner), INNER_CUT))
-            ends = np.append(ends, inner)
-            order = np.argsort(ends, kind="stable")
-            ends, costs = ends[order], costs[order]
-        return ids, np.stack([ends, costs])
+        split = pc.ascii_split_whitespace(texts)
+        numbered = split.flatten().dictionary_encode()
+        words = numbered.dictionary
+        parts = self.ids_of(words.to_pylist())
+        table = np.frombuffer(b"".join(parts), "<u4")
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        begins = np.cumsum(sizes) - sizes
+        closing = pc.match_substring_regex(words, r"[.!?]\z").to_numpy(zero_copy_only=False)
+        numbers = numbered.indices.to_numpy(zero_copy_only=False)
+        lengths = pc.list_value_length(split).to_numpy(zero_copy_only=False)
+        closer, start = np.array([end], "<u4"), 0
+        for length in lengths.tolist():
+            own = numbers[start:start + length]
+            start += length
+            size = sizes[own]
+            after = np.cumsum(size)
+            places = np.repeat(begins[own] - after + size, size)
+            places += np.arange(len(places))
+            yield np.append(table[places], closer).tobytes(), _cuts(after, closing[own], len(places) + 1)
+
+
+def _cuts(after: np.ndarray, closing: np.ndarray, size: int) -> np.ndarray:
+    """Possible cuts of a document of ``size`` tokens: (tokens before it, cost).
+
+    ``after`` counts the tokens up to the end of each word; ``closing`` words end a sentence.
+    """
+    ends = np.append(after[closing & (after < size - 1) & (after > 0)], size)
+    costs = np.full(len(ends), SENTENCE_CUT)
+    costs[-1] = 0
+    gaps = np.diff(ends, prepend=0)
+    steps = (gaps - 1) // INNER_STEP
+    if steps.any():
+        nth = np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps) + 1
+        inner = np.repeat(ends - gaps, steps) + INNER_STEP * nth
+        costs = np.append(costs, np.full(len(inner), INNER_CUT))
+        ends = np.append(ends, inner)
+        order = np.argsort(ends, kind="stable")
+        ends, costs = ends[order], costs[order]
+    return np.stack([ends, costs])
 
 
 @lru_cache(maxsize=1)
@@ -227,12 +262,11 @@ def pack(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS
             held, tokens = kept[::-1], rest
 
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for i in range(0, len(texts), 500):
-                split = [(t or "").encode("utf-8", "surrogatepass").split() for t in texts[i:i + 500]]
-                encoder.learn(split)
-                for doc_id, words in zip(doc_ids[i:i + 500], split, strict=True):
-                    ids, ends = encoder.encode(words, end)
+            doc_ids, texts = batch.column(0).to_pylist(), pc.fill_null(batch.column(1), "")
+            block = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // BLOCK_BYTES
+            edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
+            for a, b in pairwise(edges):
+                for doc_id, (ids, ends) in zip(doc_ids[a:b], encoder.encode(texts[a:b], end), strict=True):
                     held.append((doc_id, ids, 0, len(ids) // 4))
                     cuts.append(ends + np.array([[tokens], [0]]))
                     tokens += len(ids) // 4

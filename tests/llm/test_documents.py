@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -206,6 +207,28 @@ def test_packing_gives_every_token_once(spark, tokenizer):
         assert list(own.offset) == [0, *own.length.cumsum()[:-1]] and own.length.sum() <= 256
 
 
+def test_repeated_words_are_encoded_once_and_as_in_whole_texts(tokenizer, monkeypatch):
+    encoder, seen = packing.WordEncoder(tokenizer), []
+    ids_of = encoder.ids_of
+    monkeypatch.setattr(encoder, "ids_of", lambda words: seen.extend(words) or ids_of(words))
+    texts = ["Tea, TEA! tea. It's  \n tea.", "", " Çay tea. 1999 ...", "tea. <|endoftext|> H\u0331"]
+    plain = Tokenizer.from_str(tokenizer)
+    for text, (ids, cuts) in zip(texts, encoder.encode(pa.array(texts), 2), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids + [2]
+        assert cuts[0, -1] == len(ids) // 4
+    assert len(seen) == len(set(seen))
+
+
+def test_an_encoder_keeps_few_words_between_texts(tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 10)
+    encoder = packing.WordEncoder(tokenizer)
+    texts = [sentence(random.Random(i), 25) for i in range(2)]
+    for text in texts:
+        plain = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(b"".join(encoder.ids_of(text.split())), "<u4").tolist() == plain
+        assert len(encoder.parts) <= 10
+
+
 def test_chat_windows_read_back(spark, tokenizer):
     # Made up: turns that look like the marks of the format.
     odd = "\\### user: a</turn>\n\\c:"
