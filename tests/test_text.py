@@ -203,3 +203,29 @@ def test_reviews_are_shuffled_once_and_their_words_never(spark):
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert plan.count("hashpartitioning(review_id#") == 1
     assert {r["review_clean"] for r in scored.collect()} == {"good clean room"}
+
+
+def test_words_are_looked_up_in_tasks_as_they_are_joined(spark, monkeypatch):
+    reviews = _reviews(spark, [
+        (1, "GREAT", "the rooms, 'were' not very small... but great"), (2, None, "Zimmer 12b — Üble NACHT! x"),
+        (3, None, None), (4, "a", "great  great small\nstayed stayed wi-fi"), (5, "not", "very very not bad")])
+
+    def rows():
+        cleaned = text.with_clean_text(reviews, *_words(spark))
+        scored = text.with_sentiment(cleaned, _lexicon(spark))
+        vocabulary = text.term_vocabulary(scored, min_df=1)
+        found = text.with_terms(scored, vocabulary).orderBy("review_id")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        weights = text.tfidf_weights(scored, vocabulary).orderBy("review_id", "term").collect()
+        return plan.count("Generate "), found.collect(), weights
+
+    looked_up = rows()
+    monkeypatch.setattr(text, "MOST_WORDS_SENT", 0)
+    joined = rows()
+    assert looked_up[0] == 0 < joined[0]
+    for one, other in zip(looked_up[1], joined[1], strict=True):
+        assert one["terms"] == pytest.approx(other["terms"])
+        assert [v for k, v in one.asDict().items() if k != "terms"] == [
+            v for k, v in other.asDict().items() if k != "terms"]
+    assert [r[:2] for r in looked_up[2]] == [r[:2] for r in joined[2]]
+    assert [r[2] for r in looked_up[2]] == pytest.approx([r[2] for r in joined[2]])
