@@ -153,3 +153,19 @@ def test_forest_candidates_are_scored_on_unseen_rows(rows):
     scores = searches.score_forests(noise, [ForestSettings(30), ForestSettings(30, max_depth=1)])
     assert all(0.35 < s < 0.65 for s in scores)
     assert searches.score_forests(rows, [ForestSettings(30)])[0] > 0.9
+
+
+def test_tasks_return_steps_and_not_curvatures(spark):
+    rng = np.random.default_rng(5)
+    x = np.column_stack([rng.normal(size=(60, 40)), np.ones(60)])
+    mapped = spark.createDataFrame([(float(i % 2), i % 3, row.tolist()) for i, row in enumerate(x)],
+                                   "label double, fold int, x array<double>").repartition(3)
+    found = kernel_svm._newton_steps(mapped, np.zeros((2, 41)), np.array([1.0, 10.0]), np.array([-1, 0]),
+                                     np.zeros(2))
+    sign = np.where(np.arange(60) % 2, 1.0, -1.0)
+    # At weights of 0 every margin is 0: the loss has a slope of -1 there and no curvature.
+    ridge = np.append(np.ones(40), 1e-8)
+    for (loss, steps), c, used in zip(found, (1.0, 10.0), (np.arange(60) >= 0, np.arange(60) % 3 > 0)):
+        assert loss == pytest.approx(c * used.sum())
+        assert steps[0] == pytest.approx(c * (sign[used] @ x[used]) / ridge)
+        assert steps.size < 41 * 41
