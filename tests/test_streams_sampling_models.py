@@ -153,3 +153,26 @@ def test_f_scores_match_pearson(spark):
     assert scores["neg"] is None and scores["word_zz"] is None
     # "aa" is present exactly on label-0 rows: perfectly correlated, F undefined.
     assert scores["word_aa"] is None
+
+
+def test_vectors_of_a_sample_shuffle_no_reviews(spark):
+    from tastelens.operators.models import FeatureSpace
+    from tastelens.plans.models import ModelData
+    every = spark.range(50).withColumnRenamed("id", "review_id")
+    labels = every.selectExpr("review_id", "'A' AS hotel_name", "3.0D AS review_rating", "4.0D AS average_rating",
+                              "9L AS num_reviews", "1.0D AS std_hotels", "4.0D AS mu_hotels",
+                              "'good stay' AS review_text")
+    features = every.selectExpr("review_id", "'good stay' AS review_clean", "9L AS nb_chars", "2L AS nb_words",
+                                "0D AS neg", "1D AS neu", "0D AS pos", "0D AS compound",
+                                "array(0D, 0D, 0D, 0D, 0D) AS embedding")
+    data = ModelData(spark, labels.select("review_id", "review_text"), labels.drop("review_text"), features,
+                     None, FeatureSpace(["good"], [1.0]), "")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        found = data.vectors(spark.createDataFrame([(3, 1), (7, 0)], "review_id long, label int"))
+        assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+        assert {(r["review_id"], r["label"], r["review_text"]) for r in found.collect()} == {
+            (3, 1, "good stay"), (7, 0, "good stay")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
