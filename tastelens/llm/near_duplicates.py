@@ -45,6 +45,8 @@ SIMILARITY = 0.8
 SKETCHES, SKETCH_RUNS = 12, 3
 #: Parities of a document's runs, in words of 64 bits.
 PARITY_WORDS = 16
+#: Slots that ids are dealt to by hash. The taken ones are sent to all tasks, so they are bounded.
+ID_SLOTS = 1 << 22
 
 _FACTORS = mixed(np.arange(1, 65, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -150,6 +152,22 @@ def _aligned_parts(docs: DataFrame) -> DataFrame:
     return map_arrow(docs, f"id {kind}, runs array<long>, size int, parity array<long>", run)
 
 
+def _likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose id is not in ``ids``; none that is there is left out.
+
+    Ids are compared by slot where the rows are, so long rows without a partner need no shuffle.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_SLOTS))
+    taken = F.broadcast(ids.select(slot.alias("slot")).distinct())
+    return rows.join(taken, slot == taken["slot"], "left_semi")
+
+
+def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """``rows`` of the documents in ``members``."""
+    ids = members.select("id").distinct()
+    return _likely_among(rows, ids).join(ids, "id", "left_semi")
+
+
 def _similar(pairs: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
     """Those of the pairs (a, b) whose texts are similar enough, each once."""
     def run(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -160,6 +178,7 @@ def _similar(pairs: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
         yield {"a": part.column(0), "b": part.column(1)}
 
     pairs = stored(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    runs = _likely_among(runs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     full = (pairs.join(runs.selectExpr("id AS a", "runs AS runs_a"), "a")
             .join(runs.selectExpr("id AS b", "runs AS runs_b"), "b")
             .select("a", "b", "runs_a", "runs_b"))
@@ -233,15 +252,15 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = firsts.select("id", F.explode("sketches").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = members.join(shared, "bucket").withColumn("root", F.col("id")).checkpoint()
-    runs = _aligned_parts(
-        docs.join(members.select("id").distinct(), "id", "left_semi")).checkpoint()
+    runs = _aligned_parts(_among(docs, members)).checkpoint()
     members = members.join(runs.select("id", "size", "parity"), "id")
 
     links = _similar(_pairs_with_leader(members, ["id"], threshold), runs, threshold)
     members = _still_apart(members, links)
     if not members.isEmpty():
-        open_runs = runs.join(members.select("id").distinct(), "id", "left_semi")
-        rarest = _rarest_runs(open_runs, threshold).checkpoint()
+        # From here on, only the runs of these documents are needed.
+        runs = _among(runs, members).checkpoint()
+        rarest = _rarest_runs(runs, threshold).checkpoint()
         ranked = members.join(rarest.selectExpr("id", "-commonness AS rarity"), "id")
         links = links.unionAll(
             _similar(_pairs_with_leader(ranked, ["rarity", "id"], threshold), runs, threshold))

@@ -110,6 +110,14 @@ def test_short_lines_go_if_equal(spark):
     assert {r.doc_id: r.text for r in kept} == {0: page, 2: texts[2].split("\n", 1)[1]}
 
 
+def test_documents_without_a_partner_are_left_out_where_they_are(spark):
+    rows, ids = spark.range(20_000), spark.range(0, 20_000, 100)
+    left = near_duplicates._likely_among(rows, ids)
+    found = {r.id for r in left.collect()}
+    assert found >= set(range(0, 20_000, 100)) and len(found) < 400
+    assert "Exchange hashpartitioning(id" not in left._jdf.queryExecution().toString()
+
+
 def test_near_duplicates(spark):
     rng = random.Random(4)
     texts = [None, "", None, "one two", "One, two!"]
