@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastelens.functions.parsing import rank_ratio, stay_month
+from tastelens.operators import hotels
 from tastelens.operators.labels import hotel_month_gap, label_reviews
 from tastelens.operators.reviews import build_review_table, dedup_by_text, validate_ratings
 from tastelens.sources.tables import HOTEL_REVIEWS
@@ -123,3 +124,12 @@ def test_taste_flag_uses_strict_band(spark):
     # Band (1.477381, 3.194764): ratings 2 and 3 are taste-driven.
     assert [out[float(k)]["taste_diff_dummy"] for k in (1, 2, 3, 4, 5)] == [0, 1, 1, 0, 0]
     assert out[1.0]["upper_limit"] == pytest.approx(3.194764, abs=1e-6)
+
+
+def test_hotel_statistics_use_all_cores(spark):
+    reviews = spark.range(40).selectExpr("concat('hotel ', id) AS hotel_name",
+                                         *[f"5L AS {c}" for c in hotels.PROFILE_FIELDS])
+    profile = hotels.hotel_profile(reviews)
+    for found in (hotels.hotel_stats(profile), hotels.band_limits(hotels.rating_moments(profile))):
+        used = found.select("upper_limit", F.spark_partition_id().alias("task")).collect()
+        assert len(used) == 40 and len({r.task for r in used}) > 1
