@@ -93,6 +93,25 @@ def test_balanced_sample_takes_first_ids_per_label(spark):
     assert by_label[0] == [(1, 1), (2, 2), (3, 4), (4, 5), (5, 7)]
 
 
+def test_training_sample_reads_deduplicated_reviews_once_stored(spark):
+    from tastelens.plans import models as jobs
+    from tastelens.plans.labelling import labelled_reviews
+    # Made-up reviews of two hotels: a month of bad ones, and rows that repeat or lack a value.
+    rows = [(i, i % 3, "u", dt.datetime(2024, 3, 1), f"H{i % 2}", "t", f"text {i}", float(1 + i % 5),
+             f"Date of stay: {'May' if i % 7 else 'June'} 2023", 100, 4.0, 50, 20, 15, 10, 5, "#1 of 9 hotels")
+            for i in range(60)]
+    odd = [{6: None}, {6: ""}, {4: None}, {7: None}, {8: None}, {9: None}, {16: None}, {0: None}, {0: 7}, {6: "text 9"}]
+    rows += [tuple(change.get(c, 60 + i if c == 0 else v) for c, v in enumerate(rows[i]))
+             for i, change in enumerate(odd)] + rows[:5]
+    folder = new_output_path(spark, "sample_test")
+    spark.createDataFrame(rows, HOTEL_REVIEWS).write.parquet(folder + "/hotel_reviews.parquet")
+    sample = jobs.balanced_training_sample(spark, folder)
+    assert "hashpartitioning(review_text" not in sample._jdf.queryExecution().executedPlan().toString()
+    found = sorted(map(tuple, sample.collect()), key=str)
+    assert found == sorted(map(tuple, jobs.taste_sample(labelled_reviews(spark, folder)).collect()), key=str)
+    assert {label for _, label, _ in found} == {0, 1}
+
+
 def test_scoring_subset_is_repeatable_and_near_a_fifth(spark):
     reviews = spark.range(20000).withColumnRenamed("id", "review_id")
     a = {r[0] for r in sampling.scoring_subset(reviews).collect()}
