@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastelens.operators import text
+from tastelens.session import new_output_path
+from tastelens.sources.tables import HOTEL_REVIEWS
 
 
 def _words(spark):
@@ -205,6 +207,34 @@ def test_reviews_are_shuffled_once_and_their_words_never(spark):
     assert {r["review_clean"] for r in scored.collect()} == {"good clean room"}
 
 
+def test_deduplicated_texts_are_scored_without_another_shuffle(spark, monkeypatch):
+    from tastelens.plans import text as jobs
+    # Made-up reviews, some repeated or without an id, text, title or rating.
+    rows = [(1, 0, "Great", "the rooms were not small", 5.0), (2, 1, None, "the rooms were not small", 1.0),
+            (3, 0, "Bad", None, 2.0), (4, 0, None, None, 4.0), (None, 0, "Great", "no id", 4.0),
+            (5, 0, None, "", 3.0), (6, 0, "But", "very bad", 1.0), (6, 0, "But", "very bad", 1.0),
+            (6, 0, "Great", "great but small", 2.0), (7, None, "A", "very small", 2.0), (8, 0, "x", "great", 4.0)]
+    folder = new_output_path(spark, "sentiment_test")
+    reviews = spark.createDataFrame(
+        rows, "review_id long, hotel_id long, review_title string, review_text string, review_rating double")
+    reviews.select("*", F.lit(4.0).alias("average_rating"), *[
+        F.lit(None).cast(f.dataType).alias(f.name) for f in HOTEL_REVIEWS
+        if f.name not in [*reviews.columns, "average_rating"]]).write.parquet(folder + "/hotel_reviews.parquet")
+    stop, tags, lemmas = _words(spark)
+    words = {"stop_words": stop, "word_tags": tags, "lemmas": lemmas, "sentiment_lexicon": _lexicon(spark)}
+    monkeypatch.setattr(jobs, "word_tables", lambda *_: words)
+
+    density = jobs.sentiment_density(spark, folder)
+    assert "hashpartitioning(review_id" not in density._jdf.queryExecution().executedPlan().toString()
+    assert {r["bad"] for r in density.collect()} == {0, 1}
+    found = sorted(jobs.sentiment_frame(spark, folder).collect(), key=str)
+    spread = jobs.score_reviews(jobs.review_texts(spark, folder), words)
+    assert found == sorted(spread.collect(), key=str) and len(found) == 7
+    monkeypatch.setattr(text, "MOST_WORDS_SENT", 0)  # as if the word tables were large
+    joined = jobs.sentiment_frame(spark, folder).where("review_id <> 6").collect()  # 6 comes with two texts
+    assert sorted(joined, key=str) == [r for r in found if r["review_id"] != 6]
+
+
 def test_words_are_looked_up_in_tasks_as_they_are_joined(spark, monkeypatch):
     reviews = _reviews(spark, [
         (1, "GREAT", "the rooms, 'were' not very small... but great"), (2, None, "Zimmer 12b — Üble NACHT! x"),
