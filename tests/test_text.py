@@ -235,6 +235,12 @@ def test_deduplicated_texts_are_scored_without_another_shuffle(spark, monkeypatc
     assert sorted(joined, key=str) == [r for r in found if r["review_id"] != 6]
 
 
+def test_review_sentiment_moves_texts_only_to_deduplicate_them(spark, data_root):
+    from tastelens.plans.text import review_sentiment
+    plan = review_sentiment(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("Exchange hashpartitioning(review_text#") == 1
+
+
 def test_words_are_looked_up_in_tasks_as_they_are_joined(spark, monkeypatch):
     reviews = _reviews(spark, [
         (1, "GREAT", "the rooms, 'were' not very small... but great"), (2, None, "Zimmer 12b — Üble NACHT! x"),
